@@ -132,3 +132,82 @@ def application_cap(spark: SparkSession, folder: str) -> DataFrame:
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
     """The label encoder's mapping with label counts."""
     return reports.label_index(load_table(spark, folder, "application"))
+
+
+# ---------------------------------------------------------------- stored scores
+
+def align_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The three models' stored probabilities side by side, applicants scored by all three."""
+    from loanscore.operators import evaluation
+
+    return evaluation.align_scores(load_table(spark, folder, "model_scores"), "inner")
+
+
+def align_scores_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rf-scored applicant with the other models' probabilities where present."""
+    from loanscore.operators import evaluation
+
+    return evaluation.align_scores(load_table(spark, folder, "model_scores"), "left")
+
+
+def score_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense positions of the rf-scored applicants by id."""
+    from loanscore.operators import evaluation
+
+    return evaluation.score_row_index(load_table(spark, folder, "model_scores"))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of each model's stored probabilities."""
+    from loanscore.operators import evaluation
+
+    scores = evaluation.distinct_scores(load_table(spark, folder, "model_scores"))
+    return evaluation.exact_auc(scores, "probability", "label", ["model"])
+
+
+def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC per model from the evaluator's default curve of about 1,000 points."""
+    from loanscore.operators import evaluation
+
+    scores = evaluation.distinct_scores(load_table(spark, folder, "model_scores"))
+    return evaluation.binned_auc(scores, "probability", "label", "model", 1000)
+
+
+def weighted_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """Blend of the stored probabilities per applicant and weight set."""
+    from loanscore.operators import evaluation
+
+    scores, weights = load_tables(spark, folder, "model_scores", "blend_weights")
+    return evaluation.weighted_blend(evaluation.align_scores(scores, "inner"), weights)
+
+
+def blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact AUC of each weight set's blend of the stored probabilities."""
+    from loanscore.operators import evaluation
+
+    scores, weights = load_tables(spark, folder, "model_scores", "blend_weights")
+    blended = evaluation.weighted_blend(evaluation.align_scores(scores, "inner"), weights)
+    return evaluation.blend_sweep(blended, weights)
+
+
+def hard_prediction_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC of hard 0/1 predictions per model."""
+    from loanscore.operators import evaluation
+
+    return evaluation.hard_prediction_auc(load_table(spark, folder, "model_scores"))
+
+
+# ---------------------------------------------------------------- sampling
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """70/30 split of the applicants, seed 1234, by a hash of the id."""
+    from loanscore.operators import sampling
+
+    return sampling.train_test_split(load_table(spark, folder, "application"))
+
+
+def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Three folds of the training applicants, seed 1234."""
+    from loanscore.operators import sampling
+
+    return sampling.cv_fold_assign(load_table(spark, folder, "application"))
