@@ -211,3 +211,155 @@ def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
     from loanscore.operators import sampling
 
     return sampling.cv_fold_assign(load_table(spark, folder, "application"))
+
+
+# ---------------------------------------------------------------- the feed
+
+# Replay granularity of the streaming ingest job: the feed is cut into this
+# many slices and each trigger reads FILES_PER_TRIGGER of them.
+REPLAY_SLICES = 16
+FILES_PER_TRIGGER = 4
+
+
+def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from loanscore.streaming import envelope
+
+    return envelope.parse_envelopes(envelope.distinct_lines(load_table(spark, folder, "credit_stream")))
+
+
+def envelope_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line classified as a valid record or rejected with a reason."""
+    from loanscore.streaming import envelope
+
+    return envelope.envelope_status(_parsed_feed(spark, folder))
+
+
+def ingest_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per outcome and distinct keys per record kind."""
+    from loanscore.streaming import envelope
+
+    return envelope.ingest_type_counts(_parsed_feed(spark, folder))
+
+
+def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload fields per record kind with presence, non-null counts and JSON kinds."""
+    from loanscore.streaming import envelope
+
+    return envelope.payload_field_census(_parsed_feed(spark, folder))
+
+
+def unwrap_installments(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid instalment lines as typed rows with their composite id."""
+    from loanscore.streaming import envelope
+
+    return envelope.unwrap_installments(_parsed_feed(spark, folder))
+
+
+def ingested_store(spark: SparkSession, folder: str):
+    """Ingest the whole feed as one batch into a fresh store and return the store."""
+    from loanscore.session import fresh_dir
+    from loanscore.sources.store import KeyedStore
+    from loanscore.streaming.ingest import BatchIngest
+
+    store = KeyedStore(spark, fresh_dir(spark, "store"))
+    BatchIngest(store)(load_table(spark, folder, "credit_stream"), 0)
+    return store
+
+
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table written by the ingest: refused lines with their reason."""
+    return ingested_store(spark, folder).rejected()
+
+
+def collection_application(spark: SparkSession, folder: str) -> DataFrame:
+    """The application collection after ingesting the feed."""
+    return ingested_store(spark, folder).collection("application")
+
+
+def collection_prev_application(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier-application collection after ingesting the feed."""
+    return ingested_store(spark, folder).collection("prev_application")
+
+
+def collection_installment(spark: SparkSession, folder: str) -> DataFrame:
+    """The instalment collection after ingesting the feed."""
+    return ingested_store(spark, folder).collection("installment")
+
+
+def store_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Collections of the ingested store with their record counts."""
+    return ingested_store(spark, folder).inventory()
+
+
+def store_first_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The first record by key of each collection of the ingested store."""
+    return ingested_store(spark, folder).first_records()
+
+
+def gender_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Male and female counts over the ingested application collection."""
+    return reports.gender_counts(ingested_store(spark, folder).collection("application"), distinct=False)
+
+
+def revolving_loan_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Count of revolving-loan applications in the store and the first one by id."""
+    from pyspark.sql import functions as F
+
+    apps = ingested_store(spark, folder).collection("application")
+    matching = reports.filter_equals(apps, {"NAME_CONTRACT_TYPE": "Revolving loans"})
+    first = F.min_by(F.struct("SK_ID_CURR", "CODE_GENDER", "AMT_CREDIT", "AMT_ANNUITY"), "SK_ID_CURR")
+    return matching.agg(F.count(F.lit(1)).cast("bigint").alias("n_matching"), first.alias("f")).select(
+        "n_matching", F.col("f.SK_ID_CURR").alias("first_id"), "f.CODE_GENDER", "f.AMT_CREDIT", "f.AMT_ANNUITY"
+    )
+
+
+def store_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The applicant feature table built from the ingested collections."""
+    store = ingested_store(spark, folder)
+    return history.feature_table(
+        store.collection("application"), store.collection("prev_application"), store.collection("installment")
+    )
+
+
+def installment_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch upsert of the instalment table into a keyed collection, written and read back."""
+    from loanscore.session import fresh_dir
+    from loanscore.sources import store
+
+    path = fresh_dir(spark, "installment-collection")
+    store.write_keyed(store.installment_keyed_merge(load_table(spark, folder, "installment")), path)
+    return spark.read.parquet(path)
+
+
+def stream_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed cut into 1,000 slices by a hash of seq (seed 123), written one folder per slice."""
+    from pyspark.sql import functions as F
+
+    from loanscore.session import fresh_dir
+    from loanscore.streaming.ingest import write_feed_slices
+
+    path = fresh_dir(spark, "feed-slices")
+    write_feed_slices(load_table(spark, folder, "credit_stream"), path)
+    return spark.read.parquet(path).select("seq", F.col("slice").cast("int")).dropDuplicates(["seq"])
+
+
+def _run_stream(spark: SparkSession, folder: str):
+    from loanscore.session import fresh_dir
+    from loanscore.sources.store import KeyedStore
+    from loanscore.streaming.ingest import run_stream_ingest, write_feed_slices
+
+    work = fresh_dir(spark, "stream-ingest")
+    write_feed_slices(load_table(spark, folder, "credit_stream"), f"{work}/feed", n_slices=REPLAY_SLICES)
+    store = KeyedStore(spark, f"{work}/store")
+    run_stream_ingest(spark, f"{work}/feed", store, f"{work}/checkpoint", files_per_trigger=FILES_PER_TRIGGER)
+    return store
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into the keyed store; one row per (collection, record_id) of the final store."""
+    return _run_stream(spark, folder).records()
+
+
+def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: lines received, records written per collection, rejected lines, seconds."""
+    return _run_stream(spark, folder).metrics()

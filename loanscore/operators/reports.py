@@ -44,9 +44,13 @@ def distinct_values(app: DataFrame, columns: tuple[str, ...] = SURVEYED_COLUMNS)
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def gender_counts(app: DataFrame, gender: str = "CODE_GENDER") -> DataFrame:
-    """Exactly two rows, Male and Female; other codes and nulls count in neither."""
-    rows = app if KEY not in app.columns else distinct_rows(app.select(KEY, gender), KEY)
+def gender_counts(app: DataFrame, gender: str = "CODE_GENDER", distinct: bool = True) -> DataFrame:
+    """Exactly two rows, Male and Female; other codes and nulls count in neither.
+
+    With ``distinct`` repeated application rows count once; a keyed collection
+    (one record per applicant) needs no such step.
+    """
+    rows = distinct_rows(app.select(KEY, gender), KEY) if distinct else app
     counts = rows.agg(*[F.count_if(F.col(gender) == code).alias(lbl) for lbl, code in GENDER_LABELS])
     return counts.select(
         F.inline(F.array(*[F.struct(F.lit(lbl).alias("label"), F.col(lbl).cast("bigint").alias("n")) for lbl, _ in GENDER_LABELS]))
