@@ -363,3 +363,186 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: lines received, records written per collection, rejected lines, seconds."""
     return _run_stream(spark, folder).metrics()
+
+
+# ---------------------------------------------------------------- hashing
+
+def feature_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table hashed into 1,024 buckets, as (applicant, bucket, value) rows."""
+    from loanscore.operators import hashing
+
+    features = history.feature_table(*_loans(spark, folder))
+    cols = [c for c in features.columns if c not in ("SK_ID_CURR", "label")]
+    return hashing.hashed_entries(features, "SK_ID_CURR", cols, 1024)
+
+
+def hash_bucket_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket of each feature-table feature name and how many names share it."""
+    from loanscore.operators import hashing
+
+    features = history.feature_table(*_loans(spark, folder))
+    cols = [c for c in features.columns if c not in ("SK_ID_CURR", "label")]
+    return hashing.bucket_tokens(hashing.feature_tokens(features, cols), 1024)
+
+
+def compat_feature_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The original hashing setting: applicant id hashed too, one bucket per feature column."""
+    from loanscore.operators import hashing
+
+    features = history.feature_table(*_loans(spark, folder))
+    cols = [c for c in features.columns if c != "label"]
+    return hashing.hashed_entries(features, "SK_ID_CURR", cols, len(cols))
+
+
+# ---------------------------------------------------------------- models
+
+def _encoded(spark: SparkSession, folder: str, config=None):
+    from loanscore.plans import training
+
+    config = config or training.TrainingConfig()
+    app, prev, inst = _loans(spark, folder)
+    features, _ = training.build_training_features(app, prev, inst, config.threshold)
+    return features, training.encode(features, config), config
+
+
+def _single_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    from loanscore.plans import training
+
+    _, encoded, config = _encoded(spark, folder)
+    fitted = training.fit_models(encoded, config, (model,))
+    scored = training.score(fitted, encoded.where("split = 'holdout'"))
+    return training.holdout_predictions(scored, model)
+
+
+def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest (20 trees, depth 15) fit on training applicants; holdout predictions."""
+    return _single_model(spark, folder, "rf")
+
+
+def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression (5 iterations, regularisation 0.03); holdout predictions."""
+    return _single_model(spark, folder, "lr")
+
+
+def train_gbt(spark: SparkSession, folder: str) -> DataFrame:
+    """Gradient-boosted trees (10 iterations, depth 5); holdout predictions."""
+    return _single_model(spark, folder, "gbt")
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact AUC per model on the training and the holdout split."""
+    from loanscore.plans import training
+
+    _, encoded, config = _encoded(spark, folder)
+    fitted = training.fit_models(encoded, config)
+    return training.model_aucs(training.score(fitted, encoded), training.MODELS, ("train", "holdout"))
+
+
+def model_blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact holdout AUC of the fitted models' blends for each stored weight set."""
+    from loanscore.plans import training
+
+    _, encoded, config = _encoded(spark, folder)
+    fitted = training.fit_models(encoded, config)
+    scored = training.score(fitted, encoded.where("split = 'holdout'"))
+    return training.blend_aucs(scored, load_table(spark, folder, "blend_weights"))
+
+
+def training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run: holdout AUC of the three models and of the four blends."""
+    from loanscore.plans import training
+
+    app, prev, inst, weights = load_tables(spark, folder, *LOAN_TABLES, "blend_weights")
+    return training.training_job(app, prev, inst, weights)
+
+
+def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest and boosted-tree importances per hash bucket, with the features in each bucket."""
+    from loanscore.operators import hashing
+    from loanscore.plans import explain, training
+
+    features, encoded, config = _encoded(spark, folder)
+    fitted = training.fit_models(encoded, config, ("rf", "gbt"))
+    tokens = hashing.feature_tokens(features, training.feature_columns(features, config))
+    return explain.tree_importances(spark, fitted, tokens, config.num_features)
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic-regression weight per hash bucket with its features, and the intercept."""
+    from loanscore.operators import hashing
+    from loanscore.plans import explain, training
+
+    features, encoded, config = _encoded(spark, folder)
+    fitted = training.fit_models(encoded, config, ("lr",))
+    tokens = hashing.feature_tokens(features, training.feature_columns(features, config))
+    return explain.logistic_coefficients(spark, fitted["lr"], tokens, config.num_features)
+
+
+# ---------------------------------------------------------------- tuning
+
+def _cv(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    from loanscore.plans import tuning
+
+    _, encoded, config = _encoded(spark, folder)
+    return tuning.cv_table(spark, model, tuning.cross_validate(encoded, model, config))
+
+
+def cv_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean 3-fold AUC of each random-forest grid point on the training applicants."""
+    return _cv(spark, folder, "rf")
+
+
+def cv_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean 3-fold AUC of each logistic-regression grid point on the training applicants."""
+    return _cv(spark, folder, "lr")
+
+
+def cv_gbt(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean 3-fold AUC of each boosted-trees grid point on the training applicants."""
+    return _cv(spark, folder, "gbt")
+
+
+def _tuning_rows(spark: SparkSession, folder: str):
+    from loanscore.plans import training, tuning
+
+    _, encoded, config = _encoded(spark, folder)
+    for model in training.MODELS:
+        cv_model = tuning.cross_validate(encoded, model, config)
+        point, cv_auc = tuning.best_point(model, cv_model)
+        yield model, point, cv_auc, cv_model, encoded
+
+
+def best_params(spark: SparkSession, folder: str) -> DataFrame:
+    """The best grid point of each model by mean cross-validated AUC, with its settings."""
+    rows = []
+    for model, point, cv_auc, _, _ in _tuning_rows(spark, folder):
+        rows.append((model, point["point"], point.get("num_trees"), point.get("max_depth"), point.get("max_iter"),
+                     None if point.get("reg_param") is None else float(point["reg_param"]), cv_auc))
+    ddl = "model string, point int, num_trees int, max_depth int, max_iter int, reg_param double, mean_auc double"
+    return spark.createDataFrame(rows, ddl)
+
+
+def tuning_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune each model by 3-fold grid search on the training split, refit the winner, score the holdout."""
+    from loanscore.plans import tuning
+
+    rows = []
+    for model, point, cv_auc, cv_model, encoded in _tuning_rows(spark, folder):
+        rows.append((model, point["point"], tuning.settings_text(model, point), cv_auc, tuning.holdout_auc(cv_model.bestModel, encoded)))
+    return spark.createDataFrame(rows, "model string, point int, params string, cv_auc double, holdout_auc double")
+
+
+def refit_tuned(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit each model with the hand-picked settings and report its holdout AUC."""
+    from loanscore.plans import training, tuning
+
+    _, encoded, config = _encoded(spark, folder)
+    train = encoded.where("split = 'train'")
+    rows = []
+    for model in training.MODELS:
+        params = tuning.REFIT_PRESET[model]
+        fitted = training.estimator(model, config, **params).fit(train)
+        s = tuning.model_settings(model, params)
+        rows.append((model, s["num_trees"], s["max_depth"], s["max_iter"], s["reg_param"], tuning.holdout_auc(fitted, encoded)))
+    ddl = "model string, num_trees int, max_depth int, max_iter int, reg_param double, holdout_auc double"
+    return spark.createDataFrame(rows, ddl)
