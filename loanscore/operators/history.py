@@ -139,33 +139,43 @@ def history_coverage(app: DataFrame, prev: DataFrame, inst: DataFrame) -> DataFr
     )
 
 
-def orphan_references(app: DataFrame, prev: DataFrame, inst: DataFrame) -> DataFrame:
-    """Four referential checks: rows and distinct ids pointing nowhere or to the wrong applicant.
+def _missing_references(child: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
+    """Child rows (and distinct ids) whose ``key`` is absent from ``parent``.
 
-    Child rows are first counted per referenced id (partial aggregation), so the
-    anti-joins run over distinct ids and a hot applicant is never one big task.
+    Child and parent ids are tagged, unioned and grouped once: no join, so the
+    optimizer cannot move it below the pre-aggregation, and a hot id collapses
+    map-side into one partial row per task.
     """
-    app_keys = app.select(KEY).distinct()
-    prev_owner = prev.select("SK_ID_PREV", F.col(KEY).alias("owner"))
-    prev_per_curr = prev.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    inst_pairs = inst.groupBy("SK_ID_PREV", KEY).agg(F.count(F.lit(1)).alias("n"))
-    inst_per_curr = inst_pairs.groupBy(KEY).agg(F.sum("n").alias("n"))
-    inst_per_prev = inst_pairs.groupBy("SK_ID_PREV").agg(F.sum("n").alias("n"))
+    tagged = child.select(key, F.lit(1).alias("n"), F.lit(0).alias("known")).unionByName(
+        parent.select(key, F.lit(0).alias("n"), F.lit(1).alias("known"))
+    )
+    per_key = tagged.groupBy(key).agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    return per_key.where(F.col("known") == 0).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_keys"),
+    ).select(F.lit(name).alias("check_name"), "n_rows", "n_keys")
 
-    def summary(name: str, offending: DataFrame, id_col: str) -> DataFrame:
-        return offending.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-            F.count_distinct(id_col).cast("bigint").alias("n_keys"),
-        ).select(F.lit(name).alias("check_name"), "n_rows", "n_keys")
 
-    mismatch = inst_pairs.join(prev_owner, "SK_ID_PREV", "inner").where(~F.col(KEY).eqNullSafe(F.col("owner")))
-    return (
-        summary("prev_application.SK_ID_CURR", prev_per_curr.join(app_keys, KEY, "left_anti"), KEY)
-        .unionByName(summary("installment.SK_ID_CURR", inst_per_curr.join(app_keys, KEY, "left_anti"), KEY))
-        .unionByName(
-            summary("installment.SK_ID_PREV", inst_per_prev.join(prev_owner.select("SK_ID_PREV"), "SK_ID_PREV", "left_anti"), "SK_ID_PREV")
+def orphan_references(app: DataFrame, prev: DataFrame, inst: DataFrame) -> DataFrame:
+    """Four referential checks: rows and distinct ids pointing nowhere or to the wrong applicant."""
+    inst_pairs = inst.groupBy("SK_ID_PREV", KEY).agg(F.count(F.lit(1)).alias("n"))
+    prev_owner = prev.select("SK_ID_PREV", F.col(KEY).alias("owner"))
+    # Instalment rows are first counted per (loan, applicant) pair, so the join
+    # with the loans runs over distinct pairs, never over a hot loan's rows.
+    mismatch = (
+        inst_pairs.join(prev_owner, "SK_ID_PREV", "inner")
+        .where(~F.col(KEY).eqNullSafe(F.col("owner")))
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.count_distinct("SK_ID_PREV").cast("bigint").alias("n_keys"),
         )
-        .unionByName(summary("installment.applicant_mismatch", mismatch, "SK_ID_PREV"))
+        .select(F.lit("installment.applicant_mismatch").alias("check_name"), "n_rows", "n_keys")
+    )
+    return (
+        _missing_references(prev, app, KEY, "prev_application.SK_ID_CURR")
+        .unionByName(_missing_references(inst, app, KEY, "installment.SK_ID_CURR"))
+        .unionByName(_missing_references(inst, prev, "SK_ID_PREV", "installment.SK_ID_PREV"))
+        .unionByName(mismatch)
     )
 
 
