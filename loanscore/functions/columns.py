@@ -61,3 +61,8 @@ def format_fixed(column: str | Column, digits: int = 10) -> Column:
 def numeric_columns(schema: StructType, exclude: tuple[str, ...] | list[str] = ()) -> list[str]:
     """Names of the numeric columns of ``schema``, minus ``exclude``."""
     return [f.name for f in schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
+
+
+def natural_id(df, column: str, name: str = "_id"):
+    """Copy a record's own key to ``_id``, keeping its type."""
+    return df.withColumn(name, F.col(column))

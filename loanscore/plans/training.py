@@ -122,9 +122,17 @@ def estimator(model: str, config: TrainingConfig, prefix: str = "", **overrides)
 
 
 def fit_models(encoded: DataFrame, config: TrainingConfig, models: tuple[str, ...] = MODELS) -> dict:
-    """Fit each model on the training split."""
+    """Fit each model on the training split.
+
+    The fits are independent, so they are submitted from parallel threads and
+    Spark runs their jobs side by side when one fit alone cannot fill the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     train = encoded.where(F.col("split") == "train")
-    return {m: estimator(m, config, prefix=f"{m}_").fit(train) for m in models}
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        futures = {m: pool.submit(estimator(m, config, prefix=f"{m}_").fit, train) for m in models}
+        return {m: f.result() for m, f in futures.items()}
 
 
 def score(fitted: dict, rows: DataFrame) -> DataFrame:

@@ -156,6 +156,11 @@ def records(parsed: DataFrame, record_type: str) -> DataFrame:
     return rows.select("seq", F.col("record_key").alias("record_id"), *fields)
 
 
+def route_by_type(parsed: DataFrame, types: tuple[str, ...] = RECORD_TYPES) -> dict[str, DataFrame]:
+    """Typed rows of each valid record kind, one DataFrame per kind."""
+    return {kind: records(parsed, kind) for kind in types}
+
+
 def unwrap_installments(parsed: DataFrame) -> DataFrame:
     """Typed instalment rows with their composite record id, before any upsert."""
     rows = records(parsed, "installment")

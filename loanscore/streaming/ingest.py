@@ -84,6 +84,17 @@ def write_feed_slices(feed: DataFrame, path: str, n_slices: int = N_SLICES, seed
     sliced.repartition(n_writers, "slice").write.mode("overwrite").partitionBy("slice").parquet(path)
 
 
+def stream_source(spark: SparkSession, source: str, files_per_trigger: int = 100, path_glob: str | None = None) -> DataFrame:
+    """The feed as a streaming DataFrame (seq, sent_at, line) over the Parquet files of ``source``.
+
+    Each trigger takes at most ``files_per_trigger`` new files, oldest first.
+    """
+    reader = spark.readStream.schema(CREDIT_STREAM_DDL).option("maxFilesPerTrigger", files_per_trigger)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    return reader.parquet(source).select("seq", "sent_at", "line")
+
+
 def run_stream_ingest(
     spark: SparkSession,
     source: str,
@@ -100,10 +111,7 @@ def run_stream_ingest(
     of ``files_per_trigger`` files, and stops; otherwise it runs on a
     ``processing_time`` trigger until stopped.
     """
-    reader = spark.readStream.schema(CREDIT_STREAM_DDL).option("maxFilesPerTrigger", files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    lines = reader.parquet(source).select("seq", "sent_at", "line")
+    lines = stream_source(spark, source, files_per_trigger, path_glob)
     writer = lines.writeStream.foreachBatch(BatchIngest(store)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
