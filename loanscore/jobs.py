@@ -506,10 +506,10 @@ def _tuning_rows(spark: SparkSession, folder: str):
     from loanscore.plans import training, tuning
 
     _, encoded, config = _encoded(spark, folder)
+    cv_models = tuning.cross_validate_all(encoded, config, training.MODELS)
     for model in training.MODELS:
-        cv_model = tuning.cross_validate(encoded, model, config)
-        point, cv_auc = tuning.best_point(model, cv_model)
-        yield model, point, cv_auc, cv_model, encoded
+        point, cv_auc = tuning.best_point(model, cv_models[model])
+        yield model, point, cv_auc, cv_models[model], encoded
 
 
 def best_params(spark: SparkSession, folder: str) -> DataFrame:
