@@ -4,15 +4,15 @@ Each collection is a folder of batch folders. A micro-batch writes its records
 to ``<collection>/batch-<id>`` with overwrite, so a retried or replayed batch
 replaces its own output and never duplicates it. Readers merge all batches and
 keep, per ``_id``, the record with the greatest order value (the feed position
-``last_seq``). The merge is a ``max_by`` aggregation, which Spark combines
-map-side, so a key updated many times costs one partial row per task.
+``last_seq``). The merge is a per-key top-1 that Spark pre-limits map-side, so
+a key updated many times costs one row per task.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscore.streaming.envelope import PAYLOAD_DDL, RECORD_TYPES
@@ -34,13 +34,15 @@ def collection_ddl(name: str) -> str:
 
 
 def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key``: the one with the greatest ``order`` values (nulls lowest)."""
-    cols = rows.columns
-    return (
-        rows.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-    )
+    """One row per ``key``: the one with the greatest ``order`` values (nulls lowest).
+
+    Planned as a per-key top-1: Spark limits each key to one row inside every
+    map task before the shuffle (a window group limit), so a key updated many
+    times, or a hot key, sends one row per task, and no wide struct aggregate
+    has to be sorted.
+    """
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 class KeyedStore:
@@ -137,8 +139,14 @@ def installment_keyed_merge(inst: DataFrame) -> DataFrame:
 
 
 def write_keyed(df: DataFrame, path: str, key: str = "_id") -> None:
-    """Write a collection clustered by key: range-partitioned and sorted, replacing ``path``."""
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    """Write a collection keyed by ``key``, replacing ``path``.
+
+    ``df`` comes out of a per-key merge, so it is already hash-partitioned on
+    the key: every key sits in exactly one file. Sorting within partitions
+    adds no shuffle and gives each file tight min/max statistics on the key
+    for lookups.
+    """
+    df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 # Reference SQL (DuckDB): batch upsert of the instalment table.
