@@ -1,11 +1,14 @@
 """A keyed record store on Parquet: batch upserts, latest record per key on read.
 
-Each collection is a folder of batch folders. A micro-batch writes its records
-to ``<collection>/batch-<id>`` with overwrite, so a retried or replayed batch
-replaces its own output and never duplicates it. Readers merge all batches and
-keep, per ``_id``, the record with the greatest order value (the feed position
-``last_seq``). The merge is a per-key top-1 that Spark pre-limits map-side, so
-a key updated many times costs one row per task.
+Every micro-batch is written once, to ``batches/batch-<id>``, partitioned by
+collection (``application``, ``prev_application``, ``installment`` and
+``rejected`` for the quarantine), in one shared column layout. Writing a batch
+id again replaces that batch, so a retried or replayed batch never
+duplicates anything. Readers merge all batches and keep, per ``_id``, the
+record from the latest feed position (``last_seq``); redelivered copies of a
+line carry the same position and content, so they collapse there too. The
+merge is a per-key top-1 that Spark pre-limits map-side, so a key updated many
+times costs one row per task.
 """
 
 from __future__ import annotations
@@ -15,11 +18,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscore.streaming.envelope import PAYLOAD_DDL, RECORD_TYPES
+from loanscore.streaming.envelope import PAYLOAD_DDL, RECORD_TYPES, payload_fields
 
 # Key type of each collection's _id.
 ID_TYPES = {"application": "bigint", "prev_application": "bigint", "installment": "string"}
 
+REJECTED = "rejected"
+
 REJECTED_DDL = "seq bigint, sent_at timestamp, line string, reason string"
 
 METRICS_DDL = (
@@ -28,8 +33,25 @@ METRICS_DDL = (
 )
 
 
+def _union_fields() -> list[tuple[str, str]]:
+    out: dict[str, str] = {}
+    for kind in RECORD_TYPES:
+        for name, dtype in payload_fields(kind):
+            if out.setdefault(name, dtype) != dtype:
+                raise ValueError(f"payload field {name} has two types")
+    return list(out.items())
+
+
+# Stored layout shared by all collections of a batch (the partition column
+# ``collection`` comes from the folder name).
+BATCH_FIELDS = [("record_id", "string"), ("seq", "bigint")] + _union_fields() + [
+    ("sent_at", "timestamp"), ("line", "string"), ("reason", "string")
+]
+BATCH_DDL = ", ".join(f"{n} {t}" for n, t in BATCH_FIELDS)
+
+
 def collection_ddl(name: str) -> str:
-    """Stored layout of a collection: _id, the payload fields, last_seq."""
+    """Read layout of a collection: _id, the payload fields, last_seq."""
     return f"_id {ID_TYPES[name]}, {PAYLOAD_DDL[name]}, last_seq bigint"
 
 
@@ -46,50 +68,78 @@ def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 class KeyedStore:
-    """The three record collections, a quarantine for rejected lines, and batch metrics."""
+    """The three record collections, the quarantine of rejected lines, and batch metrics."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _dir(self, name: str) -> str:
-        return posixpath.join(self.root, name)
+    def _batch_dir(self, batch_id: int) -> str:
+        return posixpath.join(self.root, "batches", f"batch-{batch_id:012d}")
 
-    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows of a collection; rewriting a batch id replaces it."""
-        rows.write.mode("overwrite").parquet(posixpath.join(self._dir(name), f"batch-{batch_id:012d}"))
+    def write_ingest_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch (``BATCH_FIELDS`` plus ``collection``); rewriting a batch id replaces it."""
+        rows.select(*[n for n, _ in BATCH_FIELDS], "collection").write.mode("overwrite").partitionBy(
+            "collection"
+        ).parquet(self._batch_dir(batch_id))
 
-    def _read(self, name: str, ddl: str) -> DataFrame:
+    def batch_counts(self, batch_id: int) -> dict[str, int]:
+        """Distinct feed lines per collection written by one batch (a few rows to the driver)."""
+        try:
+            written = self.spark.read.parquet(self._batch_dir(batch_id))
+        except Exception as exc:  # an empty batch writes no data files
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+                return {}
+            raise
+        return {
+            r["collection"]: r["n"]
+            for r in written.groupBy("collection").agg(F.count_distinct("seq").alias("n")).collect()
+        }
+
+    def write_metrics(self, rows: DataFrame, batch_id: int) -> None:
+        rows.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self.root, "_metrics", f"batch-{batch_id:012d}"))
+
+    def _read(self, path: str, ddl: str, recursive: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(ddl)
+        if recursive:
+            reader = reader.option("recursiveFileLookup", "true")
         try:
-            return self.spark.read.schema(ddl).option("recursiveFileLookup", "true").parquet(self._dir(name))
-        except Exception as exc:  # an unwritten collection reads as empty
+            return reader.parquet(path)
+        except Exception as exc:  # nothing written yet reads as empty
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return self.spark.createDataFrame([], ddl)
             raise
 
+    def _rows(self, collection: str) -> DataFrame:
+        return self._read(posixpath.join(self.root, "batches", "batch-*", f"collection={collection}"), BATCH_DDL)
+
+    def versions(self, name: str) -> DataFrame:
+        """Every written version of a collection's records (all batches, repeats included)."""
+        fields = [n for n, _ in payload_fields(name)]
+        return self._rows(name).select(
+            F.col("record_id").cast(ID_TYPES[name]).alias("_id"), *fields, F.col("seq").alias("last_seq")
+        )
+
     def collection(self, name: str) -> DataFrame:
         """The current records of a collection: the latest version per _id."""
-        rows = self._read(name, collection_ddl(name))
-        return latest_by_key(rows, "_id", ["last_seq"])
+        return latest_by_key(self.versions(name), "_id", ["last_seq"])
 
     def rejected(self) -> DataFrame:
         """Quarantined lines, each delivered line once."""
-        return self._read("rejected", REJECTED_DDL).dropDuplicates(["seq"])
+        return self._rows(REJECTED).select("seq", "sent_at", "line", "reason").dropDuplicates(["seq"])
 
     def metrics(self) -> DataFrame:
         """One row per micro-batch written."""
-        return self._read("_metrics", METRICS_DDL)
+        return self._read(posixpath.join(self.root, "_metrics"), METRICS_DDL, recursive=True)
 
     def inventory(self) -> DataFrame:
         """Each collection with its number of records (distinct keys)."""
-        frames = [
-            self._read(name, collection_ddl(name)).agg(F.count_distinct("_id").cast("bigint").alias("n_records"))
-            .select(F.lit(name).alias("collection"), "n_records")
-            for name in RECORD_TYPES
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        out = None
+        for name in RECORD_TYPES:
+            f = self.versions(name).agg(F.count_distinct("_id").cast("bigint").alias("n_records")).select(
+                F.lit(name).alias("collection"), "n_records"
+            )
+            out = f if out is None else out.unionByName(f)
         return out
 
     def records(self) -> DataFrame:

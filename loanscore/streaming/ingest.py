@@ -1,9 +1,10 @@
 """Structured Streaming ingest of the credit feed into the keyed store.
 
 The feed (seq, sent_at, line) is read as a file stream with a declared
-schema. Every micro-batch is handled by ``BatchIngest``: lines are
-de-duplicated by seq, classified once, and each valid kind is written to its
-collection, rejected lines to the quarantine, and one metrics row per batch.
+schema. Every micro-batch is handled by ``BatchIngest``: lines are classified
+once and written once, valid records to their collection and rejected lines
+to the quarantine, plus one metrics row per batch. Redelivered lines need no
+shuffle here: copies share their seq and content and collapse when read.
 The query is checkpointed, so a stopped job resumes where it stopped; a
 replayed batch rewrites the same batch folders and changes nothing.
 """
@@ -16,58 +17,65 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscore.functions.columns import instalment_id
 from loanscore.operators.sampling import N_SLICES, SLICE_SEED, key_bucket
-from loanscore.sources.store import KeyedStore
+from loanscore.sources.store import METRICS_DDL, REJECTED, KeyedStore
 from loanscore.sources.tables import CREDIT_STREAM_DDL
 from loanscore.streaming import envelope
 
 log = logging.getLogger("loanscore.ingest")
 
 
-def store_rows(parsed: DataFrame, record_type: str) -> DataFrame:
-    """Valid records of one kind in the store's layout (_id, fields, last_seq)."""
-    rows = envelope.records(parsed, record_type)
-    if record_type == "installment":
-        key = instalment_id()
-    elif record_type == "application":
-        key = F.col("SK_ID_CURR")
-    else:
-        key = F.col("SK_ID_PREV")
-    fields = [name for name, _ in envelope.payload_fields(record_type)]
-    return rows.select(key.alias("_id"), *fields, F.col("seq").alias("last_seq"))
+def batch_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in the store's batch layout, with the collection each belongs to.
+
+    Valid lines carry their record id and typed payload fields (a field only
+    for the kinds whose schema has it); rejected lines carry the verbatim line,
+    its delivery time and the reason.
+    """
+    from loanscore.sources.store import BATCH_FIELDS
+
+    ok = F.col("status") == "ok"
+    kinds_with = {}
+    for kind in envelope.RECORD_TYPES:
+        for name, dtype in envelope.payload_fields(kind):
+            kinds_with.setdefault((name, dtype), []).append(kind)
+    cols = [
+        F.when(ok, F.col("record_type")).otherwise(F.lit(REJECTED)).alias("collection"),
+        F.when(ok, F.col("record_key")).alias("record_id"),
+        F.col("seq"),
+    ]
+    for name, dtype in BATCH_FIELDS:
+        if (name, dtype) in kinds_with:
+            value = F.try_variant_get(F.col("data"), f"$.{name}", dtype)
+            cols.append(F.when(ok & F.col("record_type").isin(*kinds_with[(name, dtype)]), value).alias(name))
+    cols += [
+        F.when(~ok, F.col("sent_at")).alias("sent_at"),
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.col("status")).alias("reason"),
+    ]
+    return parsed.select(*cols)
 
 
 class BatchIngest:
-    """``foreachBatch`` handler writing one micro-batch into a ``KeyedStore``."""
+    """``foreachBatch`` handler writing one micro-batch into a ``KeyedStore``.
+
+    One pass: the batch is parsed and written once, partitioned by collection;
+    the per-kind line counts are then read back from the written batch.
+    """
 
     def __init__(self, store: KeyedStore):
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.time()
-        parsed = envelope.parse_envelopes(envelope.distinct_lines(batch)).persist()
-        try:
-            counts = {
-                r["outcome"]: r["n"]
-                for r in parsed.groupBy(envelope.outcome(parsed).alias("outcome")).agg(F.count(F.lit(1)).alias("n")).collect()
-            }
-            for kind in envelope.RECORD_TYPES:
-                if counts.get(kind):
-                    self.store.write_batch(kind, store_rows(parsed, kind), batch_id)
-            n_rejected = sum(counts.get(r, 0) for r in envelope.REJECTIONS)
-            if n_rejected:
-                self.store.write_batch("rejected", envelope.rejected_lines(parsed), batch_id)
-        finally:
-            parsed.unpersist()
+        self.store.write_ingest_batch(batch_rows(envelope.parse_envelopes(batch)), batch_id)
+        counts = self.store.batch_counts(batch_id)
         seconds = time.time() - started
         n_lines = sum(counts.values())
         log.info("batch %d: %d lines %s in %.2fs", batch_id, n_lines, counts, seconds)
         metrics = [(batch_id, n_lines, counts.get("application", 0), counts.get("prev_application", 0),
-                    counts.get("installment", 0), n_rejected, seconds)]
-        from loanscore.sources.store import METRICS_DDL
-
-        self.store.write_batch("_metrics", batch.sparkSession.createDataFrame(metrics, METRICS_DDL).coalesce(1), batch_id)
+                    counts.get("installment", 0), counts.get(REJECTED, 0), seconds)]
+        self.store.write_metrics(batch.sparkSession.createDataFrame(metrics, METRICS_DDL), batch_id)
 
 
 def write_feed_slices(feed: DataFrame, path: str, n_slices: int = N_SLICES, seed: int = SLICE_SEED) -> None:
