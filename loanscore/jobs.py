@@ -9,9 +9,16 @@ the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanscore.operators import history, profile, reports
+from loanscore.operators import evaluation, hashing, history, profile, reports, sampling
+from loanscore.plans import explain, training, tuning
+from loanscore.session import fresh_dir
+from loanscore.sources import store as keyed_store
+from loanscore.sources.store import KeyedStore
 from loanscore.sources.tables import load_table, load_tables
+from loanscore.streaming import envelope
+from loanscore.streaming.ingest import BatchIngest, run_stream_ingest, write_feed_slices
 
 LOAN_TABLES = ("application", "prev_application", "installment")
 
@@ -70,10 +77,8 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table widened with every application column kept at threshold 0.4."""
-    from loanscore.plans.training import build_training_features
-
     app, prev, inst = _loans(spark, folder)
-    features, _ = build_training_features(app, prev, inst)
+    features, _ = training.build_training_features(app, prev, inst)
     return features
 
 
@@ -138,53 +143,39 @@ def label_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The three models' stored probabilities side by side, applicants scored by all three."""
-    from loanscore.operators import evaluation
-
     return evaluation.align_scores(load_table(spark, folder, "model_scores"), "inner")
 
 
 def align_scores_left(spark: SparkSession, folder: str) -> DataFrame:
     """Every rf-scored applicant with the other models' probabilities where present."""
-    from loanscore.operators import evaluation
-
     return evaluation.align_scores(load_table(spark, folder, "model_scores"), "left")
 
 
 def score_row_index(spark: SparkSession, folder: str) -> DataFrame:
     """Dense positions of the rf-scored applicants by id."""
-    from loanscore.operators import evaluation
-
     return evaluation.score_row_index(load_table(spark, folder, "model_scores"))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of each model's stored probabilities."""
-    from loanscore.operators import evaluation
-
     scores = evaluation.distinct_scores(load_table(spark, folder, "model_scores"))
     return evaluation.exact_auc(scores, "probability", "label", ["model"])
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC per model from the evaluator's default curve of about 1,000 points."""
-    from loanscore.operators import evaluation
-
     scores = evaluation.distinct_scores(load_table(spark, folder, "model_scores"))
     return evaluation.binned_auc(scores, "probability", "label", "model", 1000)
 
 
 def weighted_blend(spark: SparkSession, folder: str) -> DataFrame:
     """Blend of the stored probabilities per applicant and weight set."""
-    from loanscore.operators import evaluation
-
     scores, weights = load_tables(spark, folder, "model_scores", "blend_weights")
     return evaluation.weighted_blend(evaluation.align_scores(scores, "inner"), weights)
 
 
 def blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Exact AUC of each weight set's blend of the stored probabilities."""
-    from loanscore.operators import evaluation
-
     scores, weights = load_tables(spark, folder, "model_scores", "blend_weights")
     blended = evaluation.weighted_blend(evaluation.align_scores(scores, "inner"), weights)
     return evaluation.blend_sweep(blended, weights)
@@ -192,8 +183,6 @@ def blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def hard_prediction_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of hard 0/1 predictions per model."""
-    from loanscore.operators import evaluation
-
     return evaluation.hard_prediction_auc(load_table(spark, folder, "model_scores"))
 
 
@@ -201,15 +190,11 @@ def hard_prediction_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """70/30 split of the applicants, seed 1234, by a hash of the id."""
-    from loanscore.operators import sampling
-
     return sampling.train_test_split(load_table(spark, folder, "application"))
 
 
 def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Three folds of the training applicants, seed 1234."""
-    from loanscore.operators import sampling
-
     return sampling.cv_fold_assign(load_table(spark, folder, "application"))
 
 
@@ -222,45 +207,31 @@ FILES_PER_TRIGGER = 4
 
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    from loanscore.streaming import envelope
-
     return envelope.parse_envelopes(envelope.distinct_lines(load_table(spark, folder, "credit_stream")))
 
 
 def envelope_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line classified as a valid record or rejected with a reason."""
-    from loanscore.streaming import envelope
-
     return envelope.envelope_status(_parsed_feed(spark, folder))
 
 
 def ingest_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per outcome and distinct keys per record kind."""
-    from loanscore.streaming import envelope
-
     return envelope.ingest_type_counts(_parsed_feed(spark, folder))
 
 
 def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Payload fields per record kind with presence, non-null counts and JSON kinds."""
-    from loanscore.streaming import envelope
-
     return envelope.payload_field_census(_parsed_feed(spark, folder))
 
 
 def unwrap_installments(spark: SparkSession, folder: str) -> DataFrame:
     """Valid instalment lines as typed rows with their composite id."""
-    from loanscore.streaming import envelope
-
     return envelope.unwrap_installments(_parsed_feed(spark, folder))
 
 
 def ingested_store(spark: SparkSession, folder: str):
     """Ingest the whole feed as one batch into a fresh store and return the store."""
-    from loanscore.session import fresh_dir
-    from loanscore.sources.store import KeyedStore
-    from loanscore.streaming.ingest import BatchIngest
-
     store = KeyedStore(spark, fresh_dir(spark, "store"))
     BatchIngest(store)(load_table(spark, folder, "credit_stream"), 0)
     return store
@@ -303,8 +274,6 @@ def gender_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def revolving_loan_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Count of revolving-loan applications in the store and the first one by id."""
-    from pyspark.sql import functions as F
-
     apps = ingested_store(spark, folder).collection("application")
     matching = reports.filter_equals(apps, {"NAME_CONTRACT_TYPE": "Revolving loans"})
     first = F.min_by(F.struct("SK_ID_CURR", "CODE_GENDER", "AMT_CREDIT", "AMT_ANNUITY"), "SK_ID_CURR")
@@ -323,31 +292,19 @@ def store_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def installment_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Batch upsert of the instalment table into a keyed collection, written and read back."""
-    from loanscore.session import fresh_dir
-    from loanscore.sources import store
-
     path = fresh_dir(spark, "installment-collection")
-    store.write_keyed(store.installment_keyed_merge(load_table(spark, folder, "installment")), path)
+    keyed_store.write_keyed(keyed_store.installment_keyed_merge(load_table(spark, folder, "installment")), path)
     return spark.read.parquet(path)
 
 
 def stream_slices(spark: SparkSession, folder: str) -> DataFrame:
     """The feed cut into 1,000 slices by a hash of seq (seed 123), written one folder per slice."""
-    from pyspark.sql import functions as F
-
-    from loanscore.session import fresh_dir
-    from loanscore.streaming.ingest import write_feed_slices
-
     path = fresh_dir(spark, "feed-slices")
     write_feed_slices(load_table(spark, folder, "credit_stream"), path)
     return spark.read.parquet(path).select("seq", F.col("slice").cast("int")).dropDuplicates(["seq"])
 
 
 def _run_stream(spark: SparkSession, folder: str):
-    from loanscore.session import fresh_dir
-    from loanscore.sources.store import KeyedStore
-    from loanscore.streaming.ingest import run_stream_ingest, write_feed_slices
-
     work = fresh_dir(spark, "stream-ingest")
     write_feed_slices(load_table(spark, folder, "credit_stream"), f"{work}/feed", n_slices=REPLAY_SLICES)
     store = KeyedStore(spark, f"{work}/store")
@@ -369,8 +326,6 @@ def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_hash(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table hashed into 1,024 buckets, as (applicant, bucket, value) rows."""
-    from loanscore.operators import hashing
-
     features = history.feature_table(*_loans(spark, folder))
     cols = [c for c in features.columns if c not in ("SK_ID_CURR", "label")]
     return hashing.hashed_entries(features, "SK_ID_CURR", cols, 1024)
@@ -378,8 +333,6 @@ def feature_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_bucket_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket of each feature-table feature name and how many names share it."""
-    from loanscore.operators import hashing
-
     features = history.feature_table(*_loans(spark, folder))
     cols = [c for c in features.columns if c not in ("SK_ID_CURR", "label")]
     return hashing.bucket_tokens(hashing.feature_tokens(features, cols), 1024)
@@ -387,8 +340,6 @@ def hash_bucket_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def compat_feature_hash(spark: SparkSession, folder: str) -> DataFrame:
     """The original hashing setting: applicant id hashed too, one bucket per feature column."""
-    from loanscore.operators import hashing
-
     features = history.feature_table(*_loans(spark, folder))
     cols = [c for c in features.columns if c != "label"]
     return hashing.hashed_entries(features, "SK_ID_CURR", cols, len(cols))
@@ -397,8 +348,6 @@ def compat_feature_hash(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def _encoded(spark: SparkSession, folder: str, config=None):
-    from loanscore.plans import training
-
     config = config or training.TrainingConfig()
     app, prev, inst = _loans(spark, folder)
     features, _ = training.build_training_features(app, prev, inst, config.threshold)
@@ -406,8 +355,6 @@ def _encoded(spark: SparkSession, folder: str, config=None):
 
 
 def _single_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    from loanscore.plans import training
-
     _, encoded, config = _encoded(spark, folder)
     fitted = training.fit_models(encoded, config, (model,))
     scored = training.score(fitted, encoded.where("split = 'holdout'"))
@@ -431,8 +378,6 @@ def train_gbt(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Exact AUC per model on the training and the holdout split."""
-    from loanscore.plans import training
-
     _, encoded, config = _encoded(spark, folder)
     fitted = training.fit_models(encoded, config)
     return training.model_aucs(training.score(fitted, encoded), training.MODELS, ("train", "holdout"))
@@ -440,8 +385,6 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Exact holdout AUC of the fitted models' blends for each stored weight set."""
-    from loanscore.plans import training
-
     _, encoded, config = _encoded(spark, folder)
     fitted = training.fit_models(encoded, config)
     scored = training.score(fitted, encoded.where("split = 'holdout'"))
@@ -450,17 +393,12 @@ def model_blend_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: holdout AUC of the three models and of the four blends."""
-    from loanscore.plans import training
-
     app, prev, inst, weights = load_tables(spark, folder, *LOAN_TABLES, "blend_weights")
     return training.training_job(app, prev, inst, weights)
 
 
 def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Forest and boosted-tree importances per hash bucket, with the features in each bucket."""
-    from loanscore.operators import hashing
-    from loanscore.plans import explain, training
-
     features, encoded, config = _encoded(spark, folder)
     fitted = training.fit_models(encoded, config, ("rf", "gbt"))
     tokens = hashing.feature_tokens(features, training.feature_columns(features, config))
@@ -469,9 +407,6 @@ def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic-regression weight per hash bucket with its features, and the intercept."""
-    from loanscore.operators import hashing
-    from loanscore.plans import explain, training
-
     features, encoded, config = _encoded(spark, folder)
     fitted = training.fit_models(encoded, config, ("lr",))
     tokens = hashing.feature_tokens(features, training.feature_columns(features, config))
@@ -481,8 +416,6 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- tuning
 
 def _cv(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    from loanscore.plans import tuning
-
     _, encoded, config = _encoded(spark, folder)
     return tuning.cv_table(spark, model, tuning.cross_validate(encoded, model, config))
 
@@ -503,8 +436,6 @@ def cv_gbt(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tuning_rows(spark: SparkSession, folder: str):
-    from loanscore.plans import training, tuning
-
     _, encoded, config = _encoded(spark, folder)
     for model in training.MODELS:
         cv_model = tuning.cross_validate(encoded, model, config)
@@ -524,8 +455,6 @@ def best_params(spark: SparkSession, folder: str) -> DataFrame:
 
 def tuning_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Tune each model by 3-fold grid search on the training split, refit the winner, score the holdout."""
-    from loanscore.plans import tuning
-
     rows = []
     for model, point, cv_auc, cv_model, encoded in _tuning_rows(spark, folder):
         rows.append((model, point["point"], tuning.settings_text(model, point), cv_auc, tuning.holdout_auc(cv_model.bestModel, encoded)))
@@ -534,8 +463,6 @@ def tuning_experiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def refit_tuned(spark: SparkSession, folder: str) -> DataFrame:
     """Refit each model with the hand-picked settings and report its holdout AUC."""
-    from loanscore.plans import training, tuning
-
     _, encoded, config = _encoded(spark, folder)
     train = encoded.where("split = 'train'")
     rows = []
