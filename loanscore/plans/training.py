@@ -35,10 +35,10 @@ class TrainingConfig:
     num_features: int = 1024
     hash_key: bool = False
     model_seed: int = 42
-    # One-third feature subsets and a 10-row leaf floor keep deep trees from
+    # One-third feature subsets and a 30-row leaf floor keep deep trees from
     # fitting noise when most of the hash buckets are empty.
     rf: dict = field(
-        default_factory=lambda: {"numTrees": 20, "maxDepth": 15, "featureSubsetStrategy": "onethird", "minInstancesPerNode": 10}
+        default_factory=lambda: {"numTrees": 20, "maxDepth": 15, "featureSubsetStrategy": "onethird", "minInstancesPerNode": 30}
     )
     lr: dict = field(default_factory=lambda: {"maxIter": 5, "regParam": 0.03})
     gbt: dict = field(default_factory=lambda: {"maxIter": 10, "maxDepth": 5})
