@@ -339,3 +339,20 @@ SELECT app.SK_ID_CURR, app.TARGET AS label,
   coalesce(i.inst_avg_AMT_INSTALMENT, 0) AS inst_avg_AMT_INSTALMENT, coalesce(i.inst_avg_AMT_PAYMENT, 0) AS inst_avg_AMT_PAYMENT
 FROM app LEFT JOIN p USING (SK_ID_CURR) LEFT JOIN i USING (SK_ID_CURR)
 """
+
+PAYLOAD_FIELD_CENSUS_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_LINES_SQL}) WHERE status IN ('ok', 'null_key')),
+f AS (
+  SELECT record_type, field, json_type(json_extract(j, '$.data'), '$."' || field || '"') AS kind
+  FROM (SELECT record_type, j, unnest(json_keys(j, '$.data')) AS field FROM p)
+),
+k AS (
+  SELECT record_type, field,
+    CASE WHEN kind = 'NULL' THEN NULL WHEN kind = 'OBJECT' THEN 'object' WHEN kind = 'ARRAY' THEN 'array'
+         WHEN kind = 'VARCHAR' THEN 'string' WHEN kind = 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS kind
+  FROM f
+)
+SELECT record_type, field, count(*) AS n_present, count(kind) AS n_non_null,
+       coalesce(array_to_string(list_sort(list_distinct(list(kind) FILTER (WHERE kind IS NOT NULL))), ','), '') AS json_kinds
+FROM k GROUP BY record_type, field
+"""
