@@ -67,15 +67,25 @@ def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+SNAPSHOT_DDL = "upto_batch bigint, path string"
+
+
 class KeyedStore:
-    """The three record collections, the quarantine of rejected lines, and batch metrics."""
+    """The three record collections, the quarantine of rejected lines, and batch metrics.
+
+    Layout under ``root``: ``batches/batch_id=<n>/collection=<name>/`` (one
+    write per micro-batch), ``snapshots/`` (compacted collections) with a small
+    ``_snapshots`` table naming the latest one, and ``_metrics/``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._batches = posixpath.join(root, "batches")
+        self._manifest = posixpath.join(root, "_snapshots")
 
     def _batch_dir(self, batch_id: int) -> str:
-        return posixpath.join(self.root, "batches", f"batch-{batch_id:012d}")
+        return posixpath.join(self._batches, f"batch_id={batch_id}")
 
     def write_ingest_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch (``BATCH_FIELDS`` plus ``collection``); rewriting a batch id replaces it."""
@@ -99,10 +109,12 @@ class KeyedStore:
     def write_metrics(self, rows: DataFrame, batch_id: int) -> None:
         rows.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self.root, "_metrics", f"batch-{batch_id:012d}"))
 
-    def _read(self, path: str, ddl: str, recursive: bool = False) -> DataFrame:
+    def _read(self, path: str, ddl: str, recursive: bool = False, base: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(ddl)
         if recursive:
             reader = reader.option("recursiveFileLookup", "true")
+        if base:
+            reader = reader.option("basePath", base)
         try:
             return reader.parquet(path)
         except Exception as exc:  # nothing written yet reads as empty
@@ -110,23 +122,72 @@ class KeyedStore:
                 return self.spark.createDataFrame([], ddl)
             raise
 
-    def _rows(self, collection: str) -> DataFrame:
-        return self._read(posixpath.join(self.root, "batches", "batch-*", f"collection={collection}"), BATCH_DDL)
-
-    def versions(self, name: str) -> DataFrame:
-        """Every written version of a collection's records (all batches, repeats included)."""
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """(last batch folded in, folder) of the newest compaction, if any."""
+        rows = self._read(self._manifest, SNAPSHOT_DDL).orderBy(F.desc("upto_batch")).limit(1).collect()
+        return (rows[0]["upto_batch"], rows[0]["path"]) if rows else None
+
+    def _rows(self, collection: str, after: int | None = None, upto: int | None = None) -> DataFrame:
+        """Batch rows of one collection from batches in (after, upto]; the filters prune folders."""
+        rows = self._read(self._batches, f"{BATCH_DDL}, batch_id bigint, collection string", base=self._batches)
+        rows = rows.where(F.col("collection") == collection)
+        if after is not None:
+            rows = rows.where(F.col("batch_id") > after)
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        return rows
+
+    def _batch_versions(self, name: str, after: int | None = None, upto: int | None = None) -> DataFrame:
         fields = [n for n, _ in payload_fields(name)]
-        return self._rows(name).select(
+        return self._rows(name, after, upto).select(
             F.col("record_id").cast(ID_TYPES[name]).alias("_id"), *fields, F.col("seq").alias("last_seq")
         )
 
+    def versions(self, name: str) -> DataFrame:
+        """Every stored version of a collection's records: the latest snapshot plus newer batches."""
+        snap = self.latest_snapshot()
+        if snap is None:
+            return self._batch_versions(name)
+        upto, path = snap
+        folded = self._read(posixpath.join(path, name), collection_ddl(name))
+        return folded.unionByName(self._batch_versions(name, after=upto))
+
     def collection(self, name: str) -> DataFrame:
         """The current records of a collection: the latest version per _id."""
         return latest_by_key(self.versions(name), "_id", ["last_seq"])
 
     def rejected(self) -> DataFrame:
         """Quarantined lines, each delivered line once."""
-        return self._rows(REJECTED).select("seq", "sent_at", "line", "reason").dropDuplicates(["seq"])
+        snap = self.latest_snapshot()
+        batch_rows = self._rows(REJECTED, after=snap[0] if snap else None).select("seq", "sent_at", "line", "reason")
+        if snap is not None:
+            batch_rows = self._read(posixpath.join(snap[1], REJECTED), REJECTED_DDL).unionByName(batch_rows)
+        return batch_rows.dropDuplicates(["seq"])
+
+    def compact(self, upto_batch: int) -> str:
+        """Fold every batch up to ``upto_batch`` into a new snapshot; later reads start from it.
+
+        The snapshot is written first and then named in the ``_snapshots``
+        table, so a compaction that stops half-way is never read. Running it
+        again for the same batch rewrites the same snapshot. Older batch and
+        snapshot folders stay where they are; reads skip them by partition.
+        """
+        prior = self.latest_snapshot()
+        if prior is not None and prior[0] >= upto_batch:
+            return prior[1]
+        path = posixpath.join(self.root, "snapshots", f"upto-{upto_batch:012d}")
+        after = prior[0] if prior is not None else None
+        for name in RECORD_TYPES:
+            rows = self._batch_versions(name, after=after, upto=upto_batch)
+            if prior is not None:
+                rows = self._read(posixpath.join(prior[1], name), collection_ddl(name)).unionByName(rows)
+            write_keyed(latest_by_key(rows, "_id", ["last_seq"]), posixpath.join(path, name))
+        rejected = self._rows(REJECTED, after=after, upto=upto_batch).select("seq", "sent_at", "line", "reason")
+        if prior is not None:
+            rejected = self._read(posixpath.join(prior[1], REJECTED), REJECTED_DDL).unionByName(rejected)
+        rejected.dropDuplicates(["seq"]).write.mode("overwrite").parquet(posixpath.join(path, REJECTED))
+        self.spark.createDataFrame([(upto_batch, path)], SNAPSHOT_DDL).coalesce(1).write.mode("append").parquet(self._manifest)
+        return path
 
     def metrics(self) -> DataFrame:
         """One row per micro-batch written."""

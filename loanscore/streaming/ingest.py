@@ -60,11 +60,14 @@ class BatchIngest:
     """``foreachBatch`` handler writing one micro-batch into a ``KeyedStore``.
 
     One pass: the batch is parsed and written once, partitioned by collection;
-    the per-kind line counts are then read back from the written batch.
+    the per-kind line counts are then read back from the written batch. With
+    ``compact_every`` the store is compacted after every that many batches,
+    so reads merge one snapshot and a bounded number of recent batches.
     """
 
-    def __init__(self, store: KeyedStore):
+    def __init__(self, store: KeyedStore, compact_every: int = 0):
         self.store = store
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.time()
@@ -76,6 +79,8 @@ class BatchIngest:
         metrics = [(batch_id, n_lines, counts.get("application", 0), counts.get("prev_application", 0),
                     counts.get("installment", 0), counts.get(REJECTED, 0), seconds)]
         self.store.write_metrics(batch.sparkSession.createDataFrame(metrics, METRICS_DDL), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact(batch_id)
 
 
 def write_feed_slices(feed: DataFrame, path: str, n_slices: int = N_SLICES, seed: int = SLICE_SEED) -> None:
@@ -112,6 +117,7 @@ def run_stream_ingest(
     path_glob: str | None = None,
     available_now: bool = True,
     processing_time: str = "60 seconds",
+    compact_every: int = 0,
 ):
     """Start the ingest over the Parquet files of ``source`` and return the query.
 
@@ -120,7 +126,7 @@ def run_stream_ingest(
     ``processing_time`` trigger until stopped.
     """
     lines = stream_source(spark, source, files_per_trigger, path_glob)
-    writer = lines.writeStream.foreachBatch(BatchIngest(store)).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(BatchIngest(store, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
     if available_now:

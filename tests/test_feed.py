@@ -135,3 +135,23 @@ def test_slices_are_disjoint_and_depend_on_seq_only(spark):
     assert a == b and len(a) == 5000
     sizes = [list(a.values()).count(s) for s in range(50)]
     assert min(sizes) > 0.5 * 100 and max(sizes) < 1.5 * 100
+
+
+def test_compaction_keeps_the_same_records(spark):
+    feed = _feed(spark, [(seq, line) for seq, line, *_ in CASES])
+    batches = [feed.where(F.col("seq") % 3 == i) for i in range(3)]
+    updates = _feed(spark, [(30, _app(10, "M", AMT_CREDIT=7.0)), (31, _inst(4, 1, 2, 99.0)), (32, "{broken")])
+    plain = KeyedStore(spark, tempfile.mkdtemp(prefix="plain-"))
+    compacted = KeyedStore(spark, tempfile.mkdtemp(prefix="compacted-"))
+    for i, b in enumerate(batches + [updates]):
+        BatchIngest(plain)(b, i)
+        BatchIngest(compacted, compact_every=2)(b, i)
+    assert compacted.latest_snapshot()[0] == 3
+    assert compacted.compact(1) == compacted.latest_snapshot()[1]  # an older compaction is a no-op
+    for name in ("application", "prev_application", "installment"):
+        assert sorted(plain.collection(name).collect()) == sorted(compacted.collection(name).collect())
+    assert sorted(plain.rejected().collect()) == sorted(compacted.rejected().collect())
+    assert sorted(plain.inventory().collect()) == sorted(compacted.inventory().collect())
+    # A batch after the snapshot is read on top of it.
+    BatchIngest(compacted)(_feed(spark, [(40, _app(10, "F"))]), 4)
+    assert {r["_id"]: r["CODE_GENDER"] for r in compacted.collection("application").collect()}[10] == "F"
