@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and a folder of loan tables and returns a DataFrame.
 
-These are the entry points a scheduler or a notebook calls. The folder holds
+These are the entry points a scheduler or an interactive session calls. The folder holds
 one Parquet file per table (``application.parquet``, ...). Jobs that need a
 working folder (the keyed store, stream checkpoints) create a fresh one under
 the session's ``spark.checkpoint.dir``.
@@ -48,7 +48,7 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sparse_column_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop decisions for both tables at the job's (0.4) and the notebook's (0.5) threshold."""
+    """Drop decisions for both tables at the training job's (0.4) and the tuning experiment's (0.5) threshold."""
     return profile.sparse_column_drop(null_profile(spark, folder))
 
 
@@ -339,7 +339,7 @@ def hash_bucket_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compat_feature_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """The original hashing setting: applicant id hashed too, one bucket per feature column."""
+    """Compatibility hashing: applicant id hashed too, one bucket per feature column."""
     features = history.feature_table(*_loans(spark, folder))
     cols = [c for c in features.columns if c != "label"]
     return hashing.hashed_entries(features, "SK_ID_CURR", cols, len(cols))

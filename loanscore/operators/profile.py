@@ -23,9 +23,9 @@ PROTECTED_COLUMNS = {
     ),
 }
 
-# The training job's threshold and the tuning notebook's.
+# The training job's threshold and the tuning experiment's.
 JOB_THRESHOLD = 0.4
-NOTEBOOK_THRESHOLD = 0.5
+TUNING_THRESHOLD = 0.5
 
 
 def distinct_rows(df: DataFrame, key: str | list[str] | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def null_profile(df: DataFrame, table_name: str, exclude: tuple[str, ...] | list
 
 def sparse_column_drop(
     profile: DataFrame,
-    thresholds: tuple[float, ...] = (JOB_THRESHOLD, NOTEBOOK_THRESHOLD),
+    thresholds: tuple[float, ...] = (JOB_THRESHOLD, TUNING_THRESHOLD),
     protected: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Drop decision per column and threshold from a ``null_profile`` frame.

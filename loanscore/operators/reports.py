@@ -25,7 +25,7 @@ def class_balance(app: DataFrame, label: str = "TARGET") -> DataFrame:
     counts = distinct_rows(app.select(KEY, label), KEY).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.select(
-        F.col(label).alias("label"), F.col("n").cast("bigint").alias("n"), (F.col("n") / total).alias("share")
+        F.col(label).alias("label"), F.col("n").cast("bigint").alias("n"), F.try_divide(F.col("n"), total).alias("share")
     )
 
 
@@ -81,7 +81,7 @@ def share_with_other(
     )
     totals = labelled.groupBy("name").agg(F.sum("v").alias("total_credit"))
     grand = totals.agg(F.sum("total_credit")).scalar()
-    return totals.select("name", "total_credit", (F.col("total_credit") / grand).alias("share"))
+    return totals.select("name", "total_credit", F.try_divide(F.col("total_credit"), grand).alias("share"))
 
 
 def filter_equals(df: DataFrame, conditions: dict[str, object]) -> DataFrame:

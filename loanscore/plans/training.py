@@ -45,7 +45,7 @@ class TrainingConfig:
 
 
 def compat_config() -> TrainingConfig:
-    """The original job's hashing: the applicant id hashed as a feature; buckets = feature count (0 = auto)."""
+    """Compatibility hashing: the applicant id hashed as a feature; buckets = feature count (0 = auto)."""
     return TrainingConfig(num_features=0, hash_key=True)
 
 
