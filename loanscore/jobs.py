@@ -201,9 +201,11 @@ def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- the feed
 
 # Replay granularity of the streaming ingest job: the feed is cut into this
-# many slices and each trigger reads FILES_PER_TRIGGER of them.
+# many slices and each trigger reads FILES_PER_TRIGGER of them; the store is
+# compacted into a snapshot after every COMPACT_EVERY batches.
 REPLAY_SLICES = 16
 FILES_PER_TRIGGER = 4
+COMPACT_EVERY = 2
 
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +310,9 @@ def _run_stream(spark: SparkSession, folder: str):
     work = fresh_dir(spark, "stream-ingest")
     write_feed_slices(load_table(spark, folder, "credit_stream"), f"{work}/feed", n_slices=REPLAY_SLICES)
     store = KeyedStore(spark, f"{work}/store")
-    run_stream_ingest(spark, f"{work}/feed", store, f"{work}/checkpoint", files_per_trigger=FILES_PER_TRIGGER)
+    run_stream_ingest(
+        spark, f"{work}/feed", store, f"{work}/checkpoint", files_per_trigger=FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    )
     return store
 
 
