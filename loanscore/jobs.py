@@ -205,7 +205,7 @@ def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
 # compacted into a snapshot after every COMPACT_EVERY batches.
 REPLAY_SLICES = 16
 FILES_PER_TRIGGER = 4
-COMPACT_EVERY = 2
+COMPACT_EVERY = 4
 
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
