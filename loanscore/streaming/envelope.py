@@ -33,11 +33,12 @@ PAYLOAD_DDL = {
     "installment": INSTALLMENT_DDL,
 }
 
-# Fields that make up each kind's record key; all must be JSON numbers.
+# Fields that make up each kind's record key, with their types; all must be
+# JSON numbers that fit the type.
 KEY_FIELDS = {
-    "application": ("SK_ID_CURR",),
-    "prev_application": ("SK_ID_PREV",),
-    "installment": ("SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER"),
+    "application": (("SK_ID_CURR", "bigint"),),
+    "prev_application": (("SK_ID_PREV", "bigint"),),
+    "installment": (("SK_ID_PREV", "bigint"), ("NUM_INSTALMENT_VERSION", "double"), ("NUM_INSTALMENT_NUMBER", "int")),
 }
 
 # Rejection reasons, in the order they are tested.
@@ -115,8 +116,9 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     key_ok = F.lit(False)
     for kind in RECORD_TYPES:
         ok = F.lit(True)
-        for name in KEY_FIELDS[kind]:
-            ok = ok & F.coalesce(F.schema_of_variant(_field(F.col("data"), name)).rlike(_NUMBER_KINDS), F.lit(False))
+        for name, dtype in KEY_FIELDS[kind]:
+            is_number = F.schema_of_variant(_field(F.col("data"), name)).rlike(_NUMBER_KINDS)
+            ok = ok & F.coalesce(is_number & _field(F.col("data"), name, dtype).isNotNull(), F.lit(False))
         key_ok = F.when(rt == kind, ok).otherwise(key_ok)
     status = (
         F.when(~F.coalesce(F.schema_of_variant(F.col("data")).startswith("OBJECT"), F.lit(False)), "malformed")
@@ -192,6 +194,15 @@ def payload_field_census(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _key_ok_sql(kind: str) -> str:
+    sql_type = {"bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER"}
+    return " AND ".join(
+        f"json_type(j, '$.data.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"AND TRY_CAST(json_extract_string(j, '$.data.{name}') AS {sql_type[dtype]}) IS NOT NULL"
+        for name, dtype in KEY_FIELDS[kind]
+    )
+
+
 # Reference SQL (DuckDB) over the feed. The parsed-lines block classifies every
 # distinct line; later blocks build the typed rows and the final collections.
 PARSED_LINES_SQL = """
@@ -202,11 +213,9 @@ SELECT seq, sent_at, line, record_type, j,
 FROM (
   SELECT *,
     CASE record_type
-      WHEN 'application' THEN coalesce(json_type(j, '$.data.SK_ID_CURR') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
-      WHEN 'prev_application' THEN coalesce(json_type(j, '$.data.SK_ID_PREV') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
-      WHEN 'installment' THEN coalesce(json_type(j, '$.data.SK_ID_PREV') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                                   AND json_type(j, '$.data.NUM_INSTALMENT_VERSION') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                                   AND json_type(j, '$.data.NUM_INSTALMENT_NUMBER') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+      WHEN 'application' THEN coalesce({app_key}, false)
+      WHEN 'prev_application' THEN coalesce({prev_key}, false)
+      WHEN 'installment' THEN coalesce({inst_key}, false)
       ELSE false END AS key_ok
   FROM (
     SELECT seq, sent_at, line, j,
@@ -219,7 +228,9 @@ FROM (
     )
   )
 )
-"""
+""".replace("{app_key}", _key_ok_sql("application")).replace("{prev_key}", _key_ok_sql("prev_application")).replace(
+    "{inst_key}", _key_ok_sql("installment")
+)
 
 ENVELOPE_PARSE_SQL = f"SELECT seq, record_type, status FROM ({PARSED_LINES_SQL})"
 

@@ -48,6 +48,7 @@ CASES = [
     (14, json.dumps({"type": "application", "data": {"SK_ID_CURR": None}}), "application", "null_key"),
     (15, json.dumps({"type": "application", "data": {"SK_ID_CURR": "13"}}), "application", "null_key"),
     (16, json.dumps({"type": "installment", "data": {"SK_ID_PREV": 4, "NUM_INSTALMENT_NUMBER": 1}}), "installment", "null_key"),
+    (161, json.dumps({"type": "application", "data": {"SK_ID_CURR": 1e30}}), "application", "null_key"),
     (17, _inst(4, 1, 2, 10.0), "installment", "ok"),
     (18, _inst(4, 1.0, 2, 20.0), "installment", "ok"),
     (19, json.dumps({"type": "prev_application", "data": {"SK_ID_PREV": 8, "SK_ID_CURR": 10, "RATE_INTEREST_PRIVILEGED": 0.5,
