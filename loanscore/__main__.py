@@ -23,7 +23,7 @@ def _train(args) -> None:
         train_share=args.train_share,
         num_features=args.num_features,
         model_seed=args.model_seed,
-        rf={"numTrees": args.rf_trees, "maxDepth": args.rf_depth, "featureSubsetStrategy": "onethird", "minInstancesPerNode": 30},
+        rf={"numTrees": args.rf_trees, "maxDepth": args.rf_depth, "featureSubsetStrategy": "onethird", "minInstancesPerNode": 30, "cacheNodeIds": True},
         lr={"maxIter": args.lr_iter, "regParam": args.lr_reg},
         gbt={"maxIter": args.gbt_iter, "maxDepth": args.gbt_depth},
     )

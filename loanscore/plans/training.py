@@ -36,9 +36,16 @@ class TrainingConfig:
     hash_key: bool = False
     model_seed: int = 42
     # One-third feature subsets and a 30-row leaf floor keep deep trees from
-    # fitting noise when most of the hash buckets are empty.
+    # fitting noise when most of the hash buckets are empty; caching each
+    # row's tree node saves shipping deep trees to executors at every level.
     rf: dict = field(
-        default_factory=lambda: {"numTrees": 20, "maxDepth": 15, "featureSubsetStrategy": "onethird", "minInstancesPerNode": 30}
+        default_factory=lambda: {
+            "numTrees": 20,
+            "maxDepth": 15,
+            "featureSubsetStrategy": "onethird",
+            "minInstancesPerNode": 30,
+            "cacheNodeIds": True,
+        }
     )
     lr: dict = field(default_factory=lambda: {"maxIter": 5, "regParam": 0.03})
     gbt: dict = field(default_factory=lambda: {"maxIter": 10, "maxDepth": 5})
