@@ -86,15 +86,16 @@ class BatchIngest:
 def write_feed_slices(feed: DataFrame, path: str, n_slices: int = N_SLICES, seed: int = SLICE_SEED) -> None:
     """Write the feed split into ``n_slices`` disjoint parts by a hash of seq, one folder per slice.
 
-    Each slice becomes its own file so a file stream can deliver one (or a
-    few) slices per trigger. Redelivered lines stay in the slice of their seq.
+    Each slice folder can then feed one trigger of a file stream. Rows are
+    range-partitioned on (slice, seq) before the write, so every task writes an
+    equal share whatever the slice sizes, a large slice spreads over several
+    files, and the file count stays near the larger of tasks and slices.
+    Redelivered lines stay in the slice of their seq.
     """
     spark = feed.sparkSession
-    # An explicit partition count keeps the write spread over all cores (a
-    # column-only repartition may be coalesced into one writer task).
     n_writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sliced = feed.withColumn("slice", key_bucket("seq", seed, n_slices))
-    sliced.repartition(n_writers, "slice").write.mode("overwrite").partitionBy("slice").parquet(path)
+    sliced.repartitionByRange(n_writers, "slice", "seq").write.mode("overwrite").partitionBy("slice").parquet(path)
 
 
 def stream_source(spark: SparkSession, source: str, files_per_trigger: int = 100, path_glob: str | None = None) -> DataFrame:
