@@ -200,11 +200,12 @@ def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the feed
 
-# Replay granularity of the streaming ingest job: the feed is cut into this
-# many slices and each trigger reads FILES_PER_TRIGGER of them; the store is
-# compacted into a snapshot after every COMPACT_EVERY batches.
+# Replay of the streaming ingest job: the feed is cut into REPLAY_SLICES
+# slices and streamed in STREAM_BATCHES micro-batches (the files per trigger
+# follow from the number of slice files written); the store is compacted into
+# a snapshot after every COMPACT_EVERY batches.
 REPLAY_SLICES = 16
-FILES_PER_TRIGGER = 4
+STREAM_BATCHES = 4
 COMPACT_EVERY = 4
 
 
@@ -309,9 +310,11 @@ def stream_slices(spark: SparkSession, folder: str) -> DataFrame:
 def _run_stream(spark: SparkSession, folder: str):
     work = fresh_dir(spark, "stream-ingest")
     write_feed_slices(load_table(spark, folder, "credit_stream"), f"{work}/feed", n_slices=REPLAY_SLICES)
+    n_files = len(spark.read.parquet(f"{work}/feed").inputFiles())
     store = KeyedStore(spark, f"{work}/store")
     run_stream_ingest(
-        spark, f"{work}/feed", store, f"{work}/checkpoint", files_per_trigger=FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+        spark, f"{work}/feed", store, f"{work}/checkpoint",
+        files_per_trigger=max(1, -(-n_files // STREAM_BATCHES)), compact_every=COMPACT_EVERY,
     )
     return store
 

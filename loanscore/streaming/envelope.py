@@ -234,7 +234,9 @@ FROM (
 
 ENVELOPE_PARSE_SQL = f"SELECT seq, record_type, status FROM ({PARSED_LINES_SQL})"
 
-REJECTED_LINES_SQL = f"SELECT seq, sent_at, line, status AS reason FROM ({PARSED_LINES_SQL}) WHERE status <> 'ok'"
+REJECTED_LINES_SQL = (
+    f"SELECT seq, timezone('UTC', sent_at) AS sent_at, line, status AS reason FROM ({PARSED_LINES_SQL}) WHERE status <> 'ok'"
+)
 
 
 def _typed(field: str, dtype: str) -> str:
