@@ -210,7 +210,8 @@ COMPACT_EVERY = 4
 
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return envelope.parse_envelopes(envelope.distinct_lines(load_table(spark, folder, "credit_stream")))
+    # Redelivered lines are dropped after parsing, on the small projected rows.
+    return envelope.parse_envelopes(load_table(spark, folder, "credit_stream"))
 
 
 def envelope_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,13 +133,18 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per delivered line: rows sharing a seq are redeliveries."""
+    """One row per delivered line: rows sharing a seq are redeliveries (identical copies).
+
+    Reports on parsed lines do not need this on the raw feed: parsing is
+    row-local, so they project the few columns they need and drop repeated
+    seqs afterwards, shuffling small rows instead of whole lines.
+    """
     return feed.dropDuplicates(["seq"])
 
 
 def envelope_status(parsed: DataFrame) -> DataFrame:
-    """seq, record_type, status of every parsed line."""
-    return parsed.select("seq", "record_type", "status")
+    """seq, record_type, status of every delivered line (redeliveries once)."""
+    return parsed.select("seq", "record_type", "status").dropDuplicates(["seq"])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -164,9 +169,9 @@ def route_by_type(parsed: DataFrame, types: tuple[str, ...] = RECORD_TYPES) -> d
 
 
 def unwrap_installments(parsed: DataFrame) -> DataFrame:
-    """Typed instalment rows with their composite record id, before any upsert."""
+    """Typed instalment rows with their composite record id, before any upsert (redeliveries once)."""
     rows = records(parsed, "installment")
-    return rows.withColumn("record_id", instalment_id())
+    return rows.withColumn("record_id", instalment_id()).dropDuplicates(["seq"])
 
 
 def outcome(parsed: DataFrame) -> Column:
@@ -175,7 +180,8 @@ def outcome(parsed: DataFrame) -> Column:
 
 def ingest_type_counts(parsed: DataFrame) -> DataFrame:
     """Lines per outcome (record kind if valid, else the reason) and distinct keys per kind."""
-    return parsed.groupBy(outcome(parsed).alias("outcome")).agg(
+    lines = parsed.select("seq", outcome(parsed).alias("outcome"), "status", "record_key").dropDuplicates(["seq"])
+    return lines.groupBy("outcome").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.when(F.first("status") == "ok", F.count_distinct("record_key")).cast("bigint").alias("n_keys"),
     )
@@ -184,9 +190,14 @@ def ingest_type_counts(parsed: DataFrame) -> DataFrame:
 def payload_field_census(parsed: DataFrame) -> DataFrame:
     """Every top-level payload field per record kind: lines present, non-null, and JSON kinds seen."""
     rows = parsed.where(F.col("status").isin("ok", "null_key"))
-    entries = rows.select(
-        "record_type", F.explode(F.try_variant_get(F.col("data"), "$", "map<string,variant>")).alias("field", "value")
-    ).select("record_type", "field", json_kind(F.col("value")).alias("kind"))
+    entries = (
+        rows.select(
+            "seq", "record_type",
+            F.explode(F.try_variant_get(F.col("data"), "$", "map<string,variant>")).alias("field", "value"),
+        )
+        .select("seq", "record_type", "field", json_kind(F.col("value")).alias("kind"))
+        .dropDuplicates(["seq", "field"])
+    )
     return entries.groupBy("record_type", "field").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_present"),
         F.count_if(F.col("kind") != "null").cast("bigint").alias("n_non_null"),
