@@ -44,7 +44,12 @@ KEY_FIELDS = {
 # Rejection reasons, in the order they are tested.
 REJECTIONS = ("malformed", "unknown_type", "null_key")
 
-_NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant type names of JSON numbers (DECIMAL carries a precision suffix).
+_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "FLOAT", "DOUBLE")
+
+
+def _is_number_kind(kind: Column) -> Column:
+    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
 def payload_fields(record_type: str) -> list[tuple[str, str]]:
@@ -74,7 +79,7 @@ def json_kind(value: Column) -> Column:
         .when(k == "STRING", "string")
         .when(k == "BOOLEAN", "boolean")
         .when(k == "VOID", "null")
-        .when(k.rlike(_NUMBER_KINDS), "number")
+        .when(_is_number_kind(k), "number")
         .otherwise("other")
     )
 
@@ -117,7 +122,7 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     for kind in RECORD_TYPES:
         ok = F.lit(True)
         for name, dtype in KEY_FIELDS[kind]:
-            is_number = F.schema_of_variant(_field(F.col("data"), name)).rlike(_NUMBER_KINDS)
+            is_number = _is_number_kind(F.schema_of_variant(_field(F.col("data"), name)))
             ok = ok & F.coalesce(is_number & _field(F.col("data"), name, dtype).isNotNull(), F.lit(False))
         key_ok = F.when(rt == kind, ok).otherwise(key_ok)
     status = (
