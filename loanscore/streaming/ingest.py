@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscore.operators.sampling import N_SLICES, SLICE_SEED, key_bucket
-from loanscore.sources.store import METRICS_DDL, REJECTED, KeyedStore
+from loanscore.sources.store import BATCH_FIELDS, METRICS_DDL, REJECTED, KeyedStore
 from loanscore.sources.tables import CREDIT_STREAM_DDL
 from loanscore.streaming import envelope
 
@@ -32,8 +32,6 @@ def batch_rows(parsed: DataFrame) -> DataFrame:
     for the kinds whose schema has it); rejected lines carry the verbatim line,
     its delivery time and the reason.
     """
-    from loanscore.sources.store import BATCH_FIELDS
-
     ok = F.col("status") == "ok"
     kinds_with = {}
     for kind in envelope.RECORD_TYPES:
