@@ -226,7 +226,9 @@ def ingest_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Payload fields per record kind with presence, non-null counts and JSON kinds."""
-    return envelope.payload_field_census(_parsed_feed(spark, folder))
+    # Measured fastest here: drop redeliveries on the raw lines, then parse.
+    feed = envelope.distinct_lines(load_table(spark, folder, "credit_stream"))
+    return envelope.payload_field_census(envelope.parse_envelopes(feed))
 
 
 def unwrap_installments(spark: SparkSession, folder: str) -> DataFrame:

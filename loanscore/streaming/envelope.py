@@ -193,16 +193,14 @@ def ingest_type_counts(parsed: DataFrame) -> DataFrame:
 
 
 def payload_field_census(parsed: DataFrame) -> DataFrame:
-    """Every top-level payload field per record kind: lines present, non-null, and JSON kinds seen."""
+    """Every top-level payload field per record kind: lines present, non-null, and JSON kinds seen.
+
+    ``parsed`` should hold each delivered line once (see ``distinct_lines``).
+    """
     rows = parsed.where(F.col("status").isin("ok", "null_key"))
-    entries = (
-        rows.select(
-            "seq", "record_type",
-            F.explode(F.try_variant_get(F.col("data"), "$", "map<string,variant>")).alias("field", "value"),
-        )
-        .select("seq", "record_type", "field", json_kind(F.col("value")).alias("kind"))
-        .dropDuplicates(["seq", "field"])
-    )
+    entries = rows.select(
+        "record_type", F.explode(F.try_variant_get(F.col("data"), "$", "map<string,variant>")).alias("field", "value")
+    ).select("record_type", "field", json_kind(F.col("value")).alias("kind"))
     return entries.groupBy("record_type", "field").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_present"),
         F.count_if(F.col("kind") != "null").cast("bigint").alias("n_non_null"),
