@@ -223,3 +223,17 @@ def test_hard_prediction_auc_is_mean_of_rates(spark):
     )
     row = evaluation.hard_prediction_auc(scores).first()
     assert row["n_predicted_pos"] == 2 and row["auc"] == pytest.approx((1 / 2 + 2 / 3) / 2)
+
+
+def test_binned_auc_stays_close_to_exact(spark):
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(6000):
+        label = float(rnd.random() < 0.3)
+        rows.append(("m", min(1.0, max(0.0, rnd.gauss(0.55 if label else 0.45, 0.2))), label))
+    df = spark.createDataFrame(rows, "model string, probability double, label double")
+    exact = evaluation.exact_auc(df, "probability", "label", ["model"]).first()["auc"]
+    binned = evaluation.binned_auc(df, "probability", "label", "model", 1000).first()["auc"]
+    assert exact > 0.6 and abs(binned - exact) / exact < 0.005
+    one_class = spark.createDataFrame([("m", 0.4, 1.0), ("m", 0.6, 1.0)], "model string, probability double, label double")
+    assert evaluation.binned_auc(one_class, "probability", "label").first()["auc"] is None
