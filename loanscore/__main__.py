@@ -28,7 +28,7 @@ def _train(args) -> None:
         gbt={"maxIter": args.gbt_iter, "maxDepth": args.gbt_depth},
     )
     app, prev, inst, weights = load_tables(spark, args.tables, "application", "prev_application", "installment", "blend_weights")
-    metrics = training_job(app, prev, inst, weights, config)
+    metrics = training_job(app, prev, inst, weights, config, selection_path=args.selection)
     if args.output:
         metrics.write.mode("overwrite").parquet(args.output)
     metrics.show(truncate=False)
@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     t = sub.add_parser("train", help="daily training run: 3 model AUCs and 4 blend AUCs")
     t.add_argument("--tables", required=True)
     t.add_argument("--output")
+    t.add_argument("--selection", help="where to save the kept application columns for scoring")
     t.add_argument("--threshold", type=float, default=0.4)
     t.add_argument("--split-seed", type=int, default=1234)
     t.add_argument("--train-share", type=float, default=0.7)

@@ -181,12 +181,23 @@ def blend_aucs(scored: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def training_job(
-    app: DataFrame, prev: DataFrame, inst: DataFrame, weights: DataFrame, config: TrainingConfig | None = None
+    app: DataFrame,
+    prev: DataFrame,
+    inst: DataFrame,
+    weights: DataFrame,
+    config: TrainingConfig | None = None,
+    selection_path: str | None = None,
 ) -> DataFrame:
-    """The daily run: 7 rows (rf, lr, gbt, blend_0..blend_3) of holdout AUC."""
+    """The daily run: 7 rows (rf, lr, gbt, blend_0..blend_3) of holdout AUC.
+
+    With ``selection_path`` the kept application columns are saved there, so a
+    later scoring run applies exactly the same columns.
+    """
     config = config or TrainingConfig()
     features, selection = build_training_features(app, prev, inst, config.threshold)
     log.info("application columns kept at %.2f: %d, dropped: %s", config.threshold, len(selection.kept), selection.dropped)
+    if selection_path:
+        selection.save(app.sparkSession, selection_path)
     encoded = encode(features, config)
     log.info("feature table: %d rows, %d columns", encoded.count(), len(features.columns))
     fitted = fit_models(encoded, config)

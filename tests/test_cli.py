@@ -12,11 +12,16 @@ from loanscore.sources.tables import load_table
 from tests.conftest import data_dir
 
 
-def test_train_writes_seven_metrics(spark):
-    out = posixpath.join(tempfile.mkdtemp(prefix="cli-"), "metrics")
-    main(["train", "--tables", data_dir("sf0.001"), "--output", out, "--rf-trees", "5"])
+def test_train_writes_seven_metrics_and_the_column_selection(spark):
+    from loanscore.operators.profile import ColumnSelection
+
+    work = tempfile.mkdtemp(prefix="cli-")
+    out, sel = posixpath.join(work, "metrics"), posixpath.join(work, "selection")
+    main(["train", "--tables", data_dir("sf0.001"), "--output", out, "--selection", sel, "--rf-trees", "5"])
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 7 and {r["split"] for r in rows} == {"holdout"}
+    selection = ColumnSelection.load(spark, sel)
+    assert selection.table_name == "application" and "SK_ID_CURR" in selection.kept
 
 
 def test_ingest_fills_the_store(spark):
