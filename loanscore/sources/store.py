@@ -55,6 +55,12 @@ def collection_ddl(name: str) -> str:
     return f"_id {ID_TYPES[name]}, {PAYLOAD_DDL[name]}, last_seq bigint"
 
 
+def _is_missing(exc: Exception, *conditions: str) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    condition = getattr(exc, "getCondition", lambda: None)()
+    return condition in conditions or any(c in str(exc) for c in conditions)
+
+
 def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the one with the greatest ``order`` values (nulls lowest).
 
@@ -98,7 +104,7 @@ class KeyedStore:
         try:
             written = self.spark.read.parquet(self._batch_dir(batch_id))
         except Exception as exc:  # an empty batch writes no data files
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+            if _is_missing(exc, "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
                 return {}
             raise
         return {
@@ -118,7 +124,7 @@ class KeyedStore:
         try:
             return reader.parquet(path)
         except Exception as exc:  # nothing written yet reads as empty
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            if _is_missing(exc, "PATH_NOT_FOUND"):
                 return self.spark.createDataFrame([], ddl)
             raise
 
