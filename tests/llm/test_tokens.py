@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections import defaultdict
 
@@ -20,6 +21,7 @@ PARTS = st.sampled_from(["'s", "'re", "'ll", "'", " ", "  ", "\n", "\t", "\xa0",
 TEXTS = st.lists(st.lists(PARTS, max_size=12).map("".join), max_size=8)
 
 
+@functools.cache
 def library(path):
     from tokenizers import Tokenizer
 
