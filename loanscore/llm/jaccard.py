@@ -24,6 +24,8 @@ from loanscore.llm.shared import components, id_and_text, load, map_batches, sli
 
 COUNTER_BITS = 20  # size of the table of n-gram frequencies: fixed, so that it can go to every worker
 GROUP_SHINGLES = 2_000_000  # about as many n-grams as one task compares at a time
+PAIRED = 64  # documents with an n-gram in front that are paired; more are taken as one group
+COMBINED = 16  # documents of one Arrow slice with an n-gram in front that reach the shuffle one by one
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -80,36 +82,38 @@ def frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def described(texts: DataFrame, like: Similarity) -> DataFrame:
-    """Per document: n_shingles, a digest of its set, and how it meets others.
+    """Per document: n_shingles, a digest and a sketch of its set, and how it meets others.
 
-    ``tokens`` are the n-grams at the front of its set, less those that an earlier
-    document of the same Arrow slice has there too; ``met`` are these documents. So an
-    n-gram in front of very many documents reaches the shuffle once for each slice.
+    ``tokens`` are the n-grams at the front of its set. One that over COMBINED documents
+    of an Arrow slice have there is left to the first of them, which the others list in
+    ``met``, so that it reaches the shuffle once for each slice. ``sketch`` has the number
+    of n-grams in each of 256 ranges of their hashes.
     """
     counts = texts.sparkSession.sparkContext.broadcast(frequencies(texts, like.words))
 
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids, sizes, digests, fronts = rows.column("doc_id").to_pylist(), [], [], []
+        ids, sizes, digests, sketches, fronts = rows.column("doc_id").to_pylist(), [], [], [], []
         for doc_id, text in zip(ids, rows.column("text").to_pylist()):
             found = shingles(text, like.words)
             sizes.append(len(found))
             # An empty set is equal to no other.
             digests.append(hashlib.blake2b(found.tobytes() or f"none {doc_id}".encode(), digest_size=16).digest())
+            sketches.append(np.minimum(np.bincount(found >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes())
             often = counts.value[found >> np.uint64(64 - COUNTER_BITS)]
             fronts.append(found[np.lexsort((found, often))[: like.prefix(len(found)) if len(found) else 0]])
         front = np.concatenate(fronts).view(np.int64)
         owner = np.repeat(np.arange(len(ids)), [len(f) for f in fronts])
-        _, first, inverse = np.unique(front, return_index=True, return_inverse=True)
-        new = first[inverse] == np.arange(len(front))
+        _, first, inverse, times = np.unique(front, return_index=True, return_inverse=True, return_counts=True)
+        new = (first[inverse] == np.arange(len(front))) | (times[inverse] <= COMBINED)
         ends = np.cumsum([0, *map(len, fronts)])
         tokens = [front[a:b][new[a:b]] for a, b in zip(ends, ends[1:])]
         met: list[set[int]] = [set() for _ in ids]
         for a, b in np.unique(np.stack([owner[~new], owner[first[inverse[~new]]]]), axis=1).T.tolist():
             met[a].add(ids[b])
-        columns = [(ids, pa.int64()), (sizes, pa.int64()), (digests, pa.binary()), (tokens, pa.list_(pa.int64())), (map(list, met), pa.list_(pa.int64()))]
-        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in columns], names=["doc_id", "n_shingles", "digest", "tokens", "met"])
+        columns = [(ids, pa.int64()), (sizes, pa.int64()), (digests, pa.binary()), (sketches, pa.binary()), (tokens, pa.list_(pa.int64())), (map(list, met), pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in columns], names=["doc_id", "n_shingles", "digest", "sketch", "tokens", "met"])
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, tokens array<bigint>, met array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, tokens array<bigint>, met array<bigint>"
     return map_batches(texts, describe, schema)
 
 
@@ -178,6 +182,36 @@ def links(sets: list[np.ndarray], like: Similarity) -> list[tuple[int, int]]:
     return joined
 
 
+def candidates(seen: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs (a, b) that connect all documents that may link; of documents with equal sets the first stands for all.
+
+    Few documents with an n-gram in front are paired, and a pair stays only if its sizes
+    and sketches allow a link. More than PAIRED count as connected without that test.
+    """
+    token, least = Window.partitionBy("token"), like.percent / 100
+    front = seen.select(F.col("first_id").alias("id"), "n", F.explode("tokens").alias("token")).repartition("token").distinct()
+    front = front.select("*", F.count("*").over(token).alias("times"), F.min("id").over(token).alias("hub")).where("times > 1")
+    front = written(front, "front")
+    few = front.where(F.col("times") <= PAIRED)
+    a, b = few.select("token", F.col("id").alias("a"), F.col("n").alias("n")), few.select("token", F.col("id").alias("b"), F.col("n").alias("m"))
+    pairs = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.least("n", "m") >= least * F.greatest("n", "m") - 1e-6))
+    sketch = seen.where("doc_id = first_id").select("doc_id", "sketch")
+    pairs = (pairs.select("a", "b", "n", "m").distinct()
+             .join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in ("sketch_a", "sketch_b"))
+            keep = np.abs(x - y).sum(axis=1) <= n + m - 2 * like.common(n, m)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    many = front.where((F.col("times") > PAIRED) & (F.col("id") != F.col("hub"))).select("id", "hub")
+    met = seen.select("doc_id", F.explode("met"))
+    same = seen.where("doc_id <> first_id").select("doc_id", "first_id")
+    return pairs.mapInArrow(possible, "a bigint, b bigint").union(many).union(met).union(same)
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, the smallest id that links lead to.
 
@@ -187,10 +221,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
     texts = id_and_text(docs, id_col, text_col)
     seen = written(described(texts, like), "shingled")
     same = seen.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
-    tokens = seen.select("doc_id", F.explode("tokens").alias("token"))
-    meets = tokens.select("doc_id", F.min("doc_id").over(Window.partitionBy("token")).alias("other")).where("doc_id <> other")
-    meets = meets.union(seen.select("doc_id", F.explode("met").alias("other"))).distinct()
-    places = placed(components(meets.toDF("a", "b")).join(same.where("n > 0"), F.col("node") == F.col("first_id")))
+    places = placed(components(candidates(seen.join(same, "digest"), like)).join(same.where("n > 0"), F.col("node") == F.col("first_id")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["doc_id"].tolist()
