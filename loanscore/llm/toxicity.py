@@ -57,10 +57,10 @@ class Chain:
 
 
 def telling(texts: list[set[str]], labels: np.ndarray) -> dict[str, int]:
-    """Wordings at least eight times as frequent in documents labelled 1, and in three or more of these."""
+    """Wordings at least eight times as frequent in documents labelled 1, and in two or more of these."""
     counts = [Counter(w for k in np.flatnonzero(labels == y) for w in texts[k]) for y in (0, 1)]
     totals = np.bincount(labels, minlength=2) + 1
-    ratio = {w: (n / totals[1]) / ((counts[0][w] + 0.5) / totals[0]) for w, n in counts[1].items() if n >= 3}
+    ratio = {w: (n / totals[1]) / ((counts[0][w] + 0.5) / totals[0]) for w, n in counts[1].items() if n >= 2}
     best = sorted((w for w, r in ratio.items() if r >= 8), key=lambda w: (-counts[1][w] * np.log(ratio[w]), w))
     return {w: k for k, w in enumerate(best[:MAX_FEATURES])}
 
