@@ -56,12 +56,17 @@ class Chain:
         return x[:, len(self.features) :]
 
 
-def telling(texts: list[set[str]], labels: np.ndarray) -> dict[str, int]:
-    """Wordings at least eight times as frequent in documents labelled 1, and in two or more of these."""
-    counts = [Counter(w for k in np.flatnonzero(labels == y) for w in texts[k]) for y in (0, 1)]
+def telling(texts: list[str], labels: np.ndarray) -> dict[str, int]:
+    """Wordings at least eight times as frequent in documents labelled 1, and in two or more of these.
+
+    Reads one text at a time and counts in the other documents only what the first have.
+    """
+    toxic = Counter(w for text, y in zip(texts, labels) if y for w in wordings(text))
+    toxic = {w: n for w, n in toxic.items() if n >= 2}
+    clean = Counter(w for text, y in zip(texts, labels) if not y for w in wordings(text) & toxic.keys())
     totals = np.bincount(labels, minlength=2) + 1
-    ratio = {w: (n / totals[1]) / ((counts[0][w] + 0.5) / totals[0]) for w, n in counts[1].items() if n >= 2}
-    best = sorted((w for w, r in ratio.items() if r >= 8), key=lambda w: (-counts[1][w] * np.log(ratio[w]), w))
+    ratio = {w: (n / totals[1]) / ((clean[w] + 0.5) / totals[0]) for w, n in toxic.items()}
+    best = sorted((w for w, r in ratio.items() if r >= 8), key=lambda w: (-toxic[w] * np.log(ratio[w]), w))
     return {w: k for k, w in enumerate(best[:MAX_FEATURES])}
 
 
@@ -72,8 +77,9 @@ def fit(sample: pd.DataFrame) -> Chain:
     without the row, as they will on new texts.
     """
     texts, toxic = sample["text"].tolist(), sample["label"].to_numpy(int)
-    found = [wordings(t) for t in texts]
-    chain = Chain(list(CATEGORIES), telling(found, toxic), [])
+    chain = Chain(list(CATEGORIES), telling(texts, toxic), [])
+    named = set().union(*filter(None, CATEGORIES.values()))
+    found = [wordings(t) & named for t in texts]
     x = chain.matrix(texts).astype(float)
     fold = np.arange(len(texts)) % FOLDS
     for words in CATEGORIES.values():
