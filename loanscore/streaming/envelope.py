@@ -108,9 +108,14 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     ``status`` (ok, malformed, unknown_type or null_key, first that applies),
     ``record_key`` for valid lines, and ``data``, the payload as a VARIANT.
     """
-    v = F.try_parse_json(F.col("line"))
-    whole = F.col("line").rlike(r"\}\s*$")
-    parsed = feed.withColumn("_v", F.when(whole, v))
+    # A repeated field, known or not, doesn't make a line malformed: its last value counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. As an array that ends with the line's hash, a
+    # line that holds two records or any other text after the object shows it.
+    mark = F.xxhash64("line")
+    lines = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(lines, "$[1]", "bigint") == mark
+    parsed = feed.withColumn("_v", F.when(whole, F.try_variant_get(lines, "$[0]", "variant")))
     data = _field(F.col("_v"), "data")
     type_value = _field(F.col("_v"), "type")
     parsed = parsed.withColumn("data", data).withColumn(
@@ -123,7 +128,9 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
         ok = F.lit(True)
         for name, dtype in KEY_FIELDS[kind]:
             is_number = _is_number_kind(F.schema_of_variant(_field(F.col("data"), name)))
-            ok = ok & F.coalesce(is_number & _field(F.col("data"), name, dtype).isNotNull(), F.lit(False))
+            # A key with a fraction would be cut to another record's key.
+            same = _field(F.col("data"), name, dtype).cast("double") == _field(F.col("data"), name, "double")
+            ok = ok & F.coalesce(is_number & same, F.lit(False))
         key_ok = F.when(rt == kind, ok).otherwise(key_ok)
     status = (
         F.when(~F.coalesce(F.schema_of_variant(F.col("data")).startswith("OBJECT"), F.lit(False)), "malformed")

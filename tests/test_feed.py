@@ -156,3 +156,19 @@ def test_compaction_keeps_the_same_records(spark):
     # A batch after the snapshot is read on top of it.
     BatchIngest(compacted)(_feed(spark, [(40, _app(10, "F"))]), 4)
     assert {r["_id"]: r["CODE_GENDER"] for r in compacted.collection("application").collect()}[10] == "F"
+
+
+def test_text_after_the_record_is_rejected(spark):
+    """The lines are made up for the test."""
+    record = '{"type":"application","data":{"SK_ID_CURR":5,"x":1,"x":2}}'
+    whole = [record, f"  {record} "]
+    broken = [record + record, f"{record},{record}", record + "}", record + " junk}", record + "] junk", f"[{record}]", ""]
+    lines = [(k, None, line) for k, line in enumerate(whole + broken)]
+    feed = spark.createDataFrame(lines, "seq bigint, sent_at timestamp, line string")
+    parsed = {r.line: r.status for r in envelope.parse_envelopes(feed).collect()}
+    assert parsed == {line: "ok" for line in whole} | {line: "malformed" for line in broken}
+
+
+def test_keys_with_a_fraction_are_rejected(spark):
+    feed = spark.createDataFrame([(1, None, '{"type":"application","data":{"SK_ID_CURR":10.5}}')], "seq bigint, sent_at timestamp, line string")
+    assert envelope.parse_envelopes(feed).first().status == "null_key"
