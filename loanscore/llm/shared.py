@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanscore.session import fresh_dir
 from loanscore.sources.tables import table_path
@@ -39,7 +40,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
                 text_col: str = "text", max_bytes: int = 4 << 20) -> DataFrame:
     """Apply ``work`` to Arrow slices of ``df`` of about ``max_bytes`` of text (one long text may exceed it)."""
 

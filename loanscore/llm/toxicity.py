@@ -105,12 +105,10 @@ def score(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str =
 def without_toxic(docs: DataFrame, chain: Chain, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is toxic with a probability under ``limit``, all columns unchanged."""
 
-    @F.pandas_udf("double")
-    def toxic(texts: pd.Series) -> pd.Series:
-        texts = texts.fillna("").tolist()
-        return pd.Series([p for k in range(0, len(texts), 500) for p in chain.predict(texts[k : k + 500])[:, -1]], dtype=float)
+    def keep(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(pa.array(chain.predict([t or "" for t in rows.column("text").to_pylist()])[:, -1] < limit))
 
-    return docs.where(toxic(docs["text"]) < limit)
+    return map_batches(docs, keep, docs.schema)
 
 
 def trained(spark: SparkSession, folder: str) -> Chain:
