@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import gc
 import hashlib
 
 import numpy as np
@@ -132,7 +133,11 @@ class MergeTransducer:
         raise ValueError(f"the merges can't encode {piece!r}")
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self.encode(w) for w in words]
+        gc.disable()  # new states are many small tuples, none of them in cycles
+        try:
+            encoded = [self.encode(w) for w in words]
+        finally:
+            gc.enable()
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         return np.fromiter((k for ids in encoded for k in ids), np.uint32, counts.sum()), counts
 
