@@ -102,3 +102,11 @@ def test_blend_of_fitted_models_equals_stored_score_blend(spark, prepared):
     as_scores = training.long_scores(scored, training.MODELS).select("SK_ID_CURR", "model", "label", "probability")
     via_store = evaluation.blend_sweep(evaluation.weighted_blend(evaluation.align_scores(as_scores), weights), weights)
     assert direct == {r["weight_set"]: r["auc"] for r in via_store.collect()}
+
+
+def test_depth_matters_in_the_forest_grid(spark, prepared):
+    *_, config, encoded, _ = prepared
+    means = tuning.cv_table(spark, "rf", tuning.cross_validate(encoded, "rf", config)).collect()
+    assert len(means) == 9
+    for trees in (10, 20, 30):
+        assert len({r["mean_auc"] for r in means if r["num_trees"] == trees}) > 1
