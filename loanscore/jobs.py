@@ -8,6 +8,8 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from loanscore.plans import explain, training, tuning
 from loanscore.session import fresh_dir
 from loanscore.sources import store as keyed_store
 from loanscore.sources.store import KeyedStore
-from loanscore.sources.tables import load_table, load_tables
+from loanscore.sources.tables import load_table, load_tables, table_path
 from loanscore.streaming import envelope
 from loanscore.streaming.ingest import BatchIngest, run_stream_ingest, write_feed_slices
 
@@ -200,12 +202,9 @@ def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the feed
 
-# Replay of the streaming ingest job: the feed is cut into REPLAY_SLICES
-# slices and streamed in STREAM_BATCHES micro-batches (the files per trigger
-# follow from the number of slice files written); the store is compacted into
-# a snapshot after every COMPACT_EVERY batches.
-REPLAY_SLICES = 16
-STREAM_BATCHES = 4
+# The streaming ingest job takes about so much of the feed's files at a time, and
+# compacts the store into a snapshot after every COMPACT_EVERY batches.
+STREAM_BATCH_BYTES = 64 << 30
 COMPACT_EVERY = 4
 
 
@@ -299,8 +298,8 @@ def store_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def installment_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Batch upsert of the instalment table into a keyed collection, written and read back."""
     path = fresh_dir(spark, "installment-collection")
-    keyed_store.write_keyed(keyed_store.installment_keyed_merge(load_table(spark, folder, "installment")), path)
-    return spark.read.parquet(path)
+    keyed_store.merge_installments(load_table(spark, folder, "installment"), path)
+    return keyed_store.merged_installments(spark, path)
 
 
 def stream_slices(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,12 +311,13 @@ def stream_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, folder: str):
     work = fresh_dir(spark, "stream-ingest")
-    write_feed_slices(load_table(spark, folder, "credit_stream"), f"{work}/feed", n_slices=REPLAY_SLICES)
-    n_files = len(spark.read.parquet(f"{work}/feed").inputFiles())
+    source, glob = table_path(folder, "credit_stream"), None
+    if posixpath.basename(load_table(spark, folder, "credit_stream").inputFiles()[0]) == posixpath.basename(source):
+        source, glob = folder, posixpath.basename(source)  # a single file is streamed from its folder
     store = KeyedStore(spark, f"{work}/store")
     run_stream_ingest(
-        spark, f"{work}/feed", store, f"{work}/checkpoint",
-        files_per_trigger=max(1, -(-n_files // STREAM_BATCHES)), compact_every=COMPACT_EVERY,
+        spark, source, store, f"{work}/checkpoint",
+        path_glob=glob, bytes_per_trigger=STREAM_BATCH_BYTES, compact_every=COMPACT_EVERY,
     )
     return store
 

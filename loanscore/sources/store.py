@@ -18,6 +18,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanscore.sources.tables import INSTALLMENT_DDL
 from loanscore.streaming.envelope import PAYLOAD_DDL, RECORD_TYPES, payload_fields
 
 # Key type of each collection's _id.
@@ -255,15 +256,29 @@ def installment_keyed_merge(inst: DataFrame) -> DataFrame:
     return latest_by_key(keyed, "_id", INSTALLMENT_MERGE_ORDER)
 
 
-def write_keyed(df: DataFrame, path: str, key: str = "_id") -> None:
-    """Write a collection keyed by ``key``, replacing ``path``.
+def merge_installments(inst: DataFrame, path: str) -> None:
+    """Merge a table of instalments into the collection at ``path``.
+
+    Keys that ``inst`` lacks stay as they are. The batch is appended and versions of a key
+    are settled on reading, so merging the same rows again changes nothing.
+    """
+    write_keyed(installment_keyed_merge(inst), path, mode="append")
+
+
+def merged_installments(spark: SparkSession, path: str) -> DataFrame:
+    """The collection that ``merge_installments`` keeps at ``path``: one instalment per key."""
+    return latest_by_key(spark.read.schema(f"_id string, {INSTALLMENT_DDL}").parquet(path), "_id", INSTALLMENT_MERGE_ORDER)
+
+
+def write_keyed(df: DataFrame, path: str, key: str = "_id", mode: str = "overwrite") -> None:
+    """Write a collection keyed by ``key``, replacing what is at ``path`` or adding to it.
 
     ``df`` comes out of a per-key merge, so it is already hash-partitioned on
     the key: every key sits in exactly one file. Sorting within partitions
     adds no shuffle and gives each file tight min/max statistics on the key
     for lookups.
     """
-    df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.sortWithinPartitions(key).write.mode(mode).parquet(path)
 
 
 # Reference SQL (DuckDB): batch upsert of the instalment table.

@@ -96,12 +96,15 @@ def write_feed_slices(feed: DataFrame, path: str, n_slices: int = N_SLICES, seed
     sliced.repartitionByRange(n_writers, "slice", "seq").write.mode("overwrite").partitionBy("slice").parquet(path)
 
 
-def stream_source(spark: SparkSession, source: str, files_per_trigger: int = 100, path_glob: str | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, source: str, files_per_trigger: int = 100, path_glob: str | None = None,
+                  bytes_per_trigger: int | None = None) -> DataFrame:
     """The feed as a streaming DataFrame (seq, sent_at, line) over the Parquet files of ``source``.
 
-    Each trigger takes at most ``files_per_trigger`` new files, oldest first.
+    Each trigger takes at most ``files_per_trigger`` new files, oldest first, or with
+    ``bytes_per_trigger`` as many as hold about that much.
     """
-    reader = spark.readStream.schema(CREDIT_STREAM_DDL).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(CREDIT_STREAM_DDL).option(*limit)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     return reader.parquet(source).select("seq", "sent_at", "line")
@@ -117,14 +120,15 @@ def run_stream_ingest(
     available_now: bool = True,
     processing_time: str = "60 seconds",
     compact_every: int = 0,
+    bytes_per_trigger: int | None = None,
 ):
     """Start the ingest over the Parquet files of ``source`` and return the query.
 
     With ``available_now`` the query processes everything present, in batches
-    of ``files_per_trigger`` files, and stops; otherwise it runs on a
+    of ``files_per_trigger`` files or ``bytes_per_trigger`` bytes, and stops; otherwise it runs on a
     ``processing_time`` trigger until stopped.
     """
-    lines = stream_source(spark, source, files_per_trigger, path_glob)
+    lines = stream_source(spark, source, files_per_trigger, path_glob, bytes_per_trigger)
     writer = lines.writeStream.foreachBatch(BatchIngest(store, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()

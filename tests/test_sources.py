@@ -47,3 +47,19 @@ def test_declared_schemas_match_the_stored_tables(spark):
         assert load_table(spark, folder, name).dtypes == [
             (f.name, f.dataType.simpleString()) for f in table_schema(name).fields
         ]
+
+
+def test_merging_instalments_keeps_other_keys_and_repeats_change_nothing(spark, tmp_path):
+    from loanscore.sources.store import merge_installments, merged_installments
+    from loanscore.sources.tables import INSTALLMENT_DDL
+
+    path = str(tmp_path / "installments")
+    first = spark.createDataFrame([(1, 7, 1.0, 1, -30.0, -31.0, 10.0, 10.0), (1, 7, 1.0, 2, -9.0, None, 10.0, None)], INSTALLMENT_DDL)
+    second = spark.createDataFrame([(1, 7, 1.0, 2, -8.0, -8.0, 10.0, 10.0), (2, 8, 0.0, 1, -5.0, -5.0, 4.0, 4.0)], INSTALLMENT_DDL)
+    for batch in (first, second):
+        merge_installments(batch, path)
+    merged = sorted(merged_installments(spark, path).collect())
+    assert [(r["_id"], r["DAYS_INSTALMENT"]) for r in merged] == [("1-1.0-1", -30.0), ("1-1.0-2", -8.0), ("2-0.0-1", -5.0)]
+    for batch in (second, first):
+        merge_installments(batch, path)
+    assert sorted(merged_installments(spark, path).collect()) == merged
