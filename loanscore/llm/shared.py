@@ -72,10 +72,18 @@ def record(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether each node of the distinct ``links`` (a > b) has either one smaller neighbour or only larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return not roles.agg(F.max(F.col("below") + F.col("above") > 1)).first()[0]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected ``edges`` (a, b): rows (node, component), the smallest node.
 
-    Alternates two contractions until nothing changes: every node's larger
+    Alternates two contractions until every component is a star: every node's larger
     neighbours are linked to the smallest one, then its smaller ones. Each is a
     minimum per node, combined before the shuffle, and a join, so a hub with a
     large share of all links stays splittable.
@@ -90,13 +98,8 @@ def components(edges: DataFrame) -> DataFrame:
         return moved.where("a > b").distinct()
 
     links = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    seen = None
-    while True:
+    while not are_stars(links):
         links = written(linked_to_smallest(linked_to_smallest(links, True), False), "links")
-        state = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.sum(F.xxhash64("b", "a") % 1000003)).first()
-        if state == seen:
-            break
-        seen = state
     roots = links.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
