@@ -46,9 +46,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     recipes = rows.select("row", "doc_id", "text_sha256", F.col("chunks.hash").alias("recipe")).join(unsure, "row", "left")
     key = F.sha2(F.to_json(F.struct("recipe", "exact")), 256)
     recipes = written(recipes.select("doc_id", "text_sha256", key.alias("recipe")), "recipes")
-    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    # Read from a table, so that the join can split the rows of a recipe that very many documents share.
+    groups = written(groups.where("copies > 1"), "groups")
+    single = F.col("copies").isNull()
+    found = recipes.join(groups, "recipe", "left").select(
+        "doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("first_id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"), "text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
