@@ -94,6 +94,11 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return history.orphan_references(*_loans(spark, folder))
 
 
+def repayment_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """How each applicant paid earlier loans: late and unpaid instalments, longest delay, amounts due and paid."""
+    return history.repayment_behaviour(load_table(spark, folder, "installment"))
+
+
 def installment_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Instalment keys found on more than one row."""
     return history.installment_key_duplicates(load_table(spark, folder, "installment"))
@@ -188,6 +193,11 @@ def hard_prediction_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.hard_prediction_auc(load_table(spark, folder, "model_scores"))
 
 
+def score_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of defaulters caught by refusing the riskiest tenth, two tenths, ... of the applicants, per model."""
+    return evaluation.score_gains(load_table(spark, folder, "model_scores"))
+
+
 # ---------------------------------------------------------------- sampling
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:

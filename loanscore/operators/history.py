@@ -179,6 +179,30 @@ def orphan_references(app: DataFrame, prev: DataFrame, inst: DataFrame) -> DataF
     )
 
 
+def repayment_behaviour(inst: DataFrame) -> DataFrame:
+    """How each applicant paid earlier loans: instalments late or unpaid, longest delay, amounts due and paid.
+
+    Identical rows count once; rows with the same instalment key are parts of one
+    instalment, late if its last payment came after it was due. Both groupings combine
+    before the shuffle, so an applicant with very many instalments stays cheap.
+    """
+    instalments = inst.distinct().groupBy(KEY, *INSTALLMENT_KEY).agg(
+        F.max("DAYS_INSTALMENT").alias("due_day"),
+        F.max("DAYS_ENTRY_PAYMENT").alias("paid_day"),
+        F.max("AMT_INSTALMENT").alias("due"),
+        F.sum("AMT_PAYMENT").alias("paid"),
+    )
+    delay = F.greatest(F.col("paid_day") - F.col("due_day"), F.lit(0.0))
+    return instalments.groupBy(KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_instalments"),
+        F.count_if(F.col("paid_day").isNull()).cast("bigint").alias("n_unpaid"),
+        F.count_if(F.col("paid_day") > F.col("due_day")).cast("bigint").alias("n_late"),
+        F.coalesce(F.max(F.when(F.col("paid_day").isNotNull(), delay)), F.lit(0.0)).alias("max_days_late"),
+        F.sum("due").alias("total_due"),
+        F.coalesce(F.sum("paid"), F.lit(0.0)).alias("total_paid"),
+    )
+
+
 def installment_key_duplicates(inst: DataFrame) -> DataFrame:
     """Instalment keys on two or more rows, with distinct-row counts and total payment.
 
@@ -291,3 +315,17 @@ FROM g JOIN d ON g.SK_ID_PREV = d.SK_ID_PREV AND g.NUM_INSTALMENT_VERSION = d.NU
   AND g.NUM_INSTALMENT_NUMBER = d.NUM_INSTALMENT_NUMBER
 WHERE g.n_rows >= 2
 """
+
+REPAYMENT_BEHAVIOUR_SQL = """
+WITH i AS (
+  SELECT SK_ID_CURR, max(DAYS_INSTALMENT) AS due_day, max(DAYS_ENTRY_PAYMENT) AS paid_day,
+         max(AMT_INSTALMENT) AS due, sum(AMT_PAYMENT) AS paid
+  FROM (SELECT DISTINCT * FROM installment)
+  GROUP BY SK_ID_CURR, SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER
+)
+SELECT SK_ID_CURR, count(*) AS n_instalments, count(*) FILTER (WHERE paid_day IS NULL) AS n_unpaid,
+       count(*) FILTER (WHERE paid_day > due_day) AS n_late,
+       coalesce(max(paid_day - due_day) FILTER (WHERE paid_day > due_day), 0) AS max_days_late,
+       sum(due) AS total_due, coalesce(sum(paid), 0) AS total_paid
+FROM i GROUP BY SK_ID_CURR
+"""
