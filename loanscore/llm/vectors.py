@@ -1,9 +1,8 @@
-"""Near-duplicate vectors through a flat proximity graph.
+"""Near-duplicate vectors by exact comparison within overlapping clusters.
 
-Vectors go to overlapping cluster shards. Each shard links its vectors to pruned
-neighbour lists, the lists of a vector are united over its shards, and every vector
-is searched for along them: greedily from the shard's medoid, then outwards as long
-as the similarity stays in range. Reported links are verified in double precision.
+Every vector goes to the shards of its nearest cluster centres, and all vectors of a
+shard are compared with each other in double precision. A link is lost only if its two
+vectors share no shard; ``recall`` measures that.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ SHARD_VECTORS = 400  # vectors for which there is one cluster centre
 TASK_VECTORS = 4000  # a larger shard is cut into blocks, of which every two meet
 SAMPLE = 20_000  # vectors that the centres are fitted on
 MAX_CENTRES = 4096
-DEGREE, CANDIDATES, ALPHA = 12, 32, 1.2
-SLACK = 0.15  # how far below the limit a vector may be and still lead the search on
 
 
 def unit_rows(values) -> np.ndarray:
@@ -39,8 +36,12 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("times"))
 
 
-def centres(distinct: DataFrame, count: int) -> np.ndarray:
-    """Cluster centres, one for about SHARD_VECTORS vectors, fitted on at most about SAMPLE of them."""
+def centres(distinct: DataFrame, count: int, limit: float) -> np.ndarray:
+    """Cluster centres, one for about SHARD_VECTORS vectors, fitted on at most about SAMPLE of them.
+
+    Of centres with a similarity of ``limit`` or more only the first stays, as several of
+    them would divide a large group of near copies.
+    """
     share = min(1.0, SAMPLE / max(1, count))
     chosen = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) <= int(share * (1 << 20)))
     rows = unit_rows(r.embedding for r in chosen.select("id", "embedding").orderBy("id").collect())
@@ -52,11 +53,18 @@ def centres(distinct: DataFrame, count: int) -> np.ndarray:
         np.add.at(sums, nearest, rows)
         filled = np.linalg.norm(sums, axis=1) > 1e-9
         centre[filled] = unit_rows(sums[filled])
-    return centre
+    close, apart = centre @ centre.T >= limit, np.ones(k, bool)
+    for first in range(k):
+        if apart[first]:
+            apart[first + 1 :] &= ~close[first, first + 1 :]
+    return centre[apart]
 
 
 def in_tasks(distinct: DataFrame, centre: np.ndarray) -> DataFrame:
-    """Add ``tasks``: where each vector meets others."""
+    """One row for each task in which a vector meets others, with its ``shards``.
+
+    A task is a shard, or two blocks (low, high) of a large one; ``block`` is the vector's own.
+    """
     shared = distinct.sparkSession.sparkContext.broadcast(centre)
 
     @F.pandas_udf("array<int>")
@@ -65,62 +73,24 @@ def in_tasks(distinct: DataFrame, centre: np.ndarray) -> DataFrame:
         return pd.Series(list(order[:, :SHARDS_OF_A_VECTOR].astype(np.int32)))
 
     placed = written(distinct.withColumn("shards", nearest("embedding")), "sharded")
-    blocks = (placed.select(F.explode("shards").alias("shard")).groupBy("shard").count()
-              .select("shard", F.ceil(2 * F.col("count") / TASK_VECTORS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64("shard", F.least(k, own), F.greatest(k, own)))
-    tasks = F.when(F.col("blocks") < 3, F.array(F.xxhash64("shard"))).otherwise(pairs)
-    tasks = placed.select("id", F.explode("shards").alias("shard")).join(blocks, "shard").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list(tasks))).alias("tasks"))
-    return placed.drop("shards").join(tasks, "id")
-
-
-def pruned(similar: np.ndarray) -> np.ndarray:
-    """Neighbour lists (-1: none) from a matrix of similarities.
-
-    Nearest first; a candidate is left out if a chosen neighbour is nearer to it than
-    the vector itself by the factor ALPHA.
-    """
-    n = len(similar)
-    far = np.sqrt(np.maximum(0, 2 - 2 * similar))
-    np.fill_diagonal(far, np.inf)
-    width = min(CANDIDATES, n - 1)
-    near = np.argpartition(far, width - 1, axis=1)[:, :width] if width else np.zeros((n, 0), np.int64)
-    near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, axis=1), axis=1), axis=1)
-    own, chosen = np.take_along_axis(far, near, axis=1), np.full((n, DEGREE), -1)
-    open_, row = np.ones(near.shape, bool), np.arange(n)
-    for k in range(DEGREE if width else 0):
-        first = np.argmax(open_, axis=1)
-        some = open_[row, first]
-        chosen[some, k] = near[some, first[some]]
-        open_[row, first] = False
-        open_ &= ~(some[:, None] & (ALPHA * far[near, near[row, first][:, None]] <= own))
-    return chosen
-
-
-def search(rows: np.ndarray, lists: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, found) of different rows with a similarity of ``limit`` or more; every row is a query."""
-    n, query = len(rows), np.arange(len(rows))
-    at = np.full(n, int(np.argmax(rows @ rows.mean(axis=0))))  # the medoid
-    best = rows @ rows[at[0]]
-    moving = query
-    while len(moving):
-        near = lists[at[moving]]
-        similar = np.where(near >= 0, np.einsum("qkd,qd->qk", rows[near], rows[moving]), -2)
-        to = np.argmax(similar, axis=1)
-        better = similar[np.arange(len(moving)), to] > best[moving]
-        moving, near, to, similar = moving[better], near[better], to[better], similar[better]
-        at[moving], best[moving] = near[np.arange(len(moving)), to], similar[np.arange(len(moving)), to]
-    # Go on from there and from the query's own place, along all lists in range.
-    seen = front = np.unique(np.r_[query * n + at, query * n + query])
-    while len(front):
-        near = lists[front % n]
-        front = np.unique(((front // n)[:, None] * n + near)[near >= 0])
-        front = front[~np.isin(front, seen, assume_unique=True)]
-        front = front[np.einsum("kd,kd->k", rows[front // n], rows[front % n]) >= limit - SLACK]
-        seen = np.union1d(seen, front)
-    a, b = seen // n, seen % n
-    keep = (a != b) & (np.einsum("kd,kd->k", rows[a], rows[b]) >= limit)
-    return a[keep], b[keep]
+    blocks = F.when(F.col("count") <= TASK_VECTORS, 1).otherwise(F.ceil(2 * F.col("count") / TASK_VECTORS)).cast("int")
+    blocks = placed.select(F.explode("shards").alias("shard")).groupBy("shard").count().select("shard", blocks.alias("blocks"))
+    apart = placed.withColumn("shard", F.explode("shards")).join(blocks, "shard")
+    apart = apart.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return apart.select("id", "times", "embedding", "shards", "shard", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def roots(near: np.ndarray) -> np.ndarray:
+    """The first row that links lead to, for each row of a symmetric matrix of links."""
+    root, open_ = np.arange(len(near)), near.sum(axis=1) > 1
+    for first in range(len(near)):
+        front = np.array([first])
+        while len(front) and open_[front].any():
+            open_[front] = False
+            front = np.flatnonzero(near[front].any(axis=0) & open_)
+            root[front] = first
+    return root
 
 
 def near_duplicate_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
@@ -134,37 +104,25 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame
     distinct = written(distinct_vectors(vectors), "vectors")
     if not (count := distinct.count()):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    placed = written(in_tasks(distinct, centres(distinct, count)), "placed")
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        rows, ids = unit_rows(group["embedding"]), group["id"].to_numpy()
-        return pd.DataFrame({"id": ids, "near": [ids[k[k >= 0]] for k in pruned(rows @ rows.T)]})
 
-    def find(group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", ignore_index=True)
-        ids, rows, times = group["id"].to_numpy(), unit_rows(group["embedding"]), group["times"].to_numpy()
-        lists = np.full((len(ids), max(1, group["near"].map(len).max())), -1)
-        for row, near in zip(lists, group["near"]):
-            place = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-            place = place[ids[place] == near]
-            row[: len(place)] = place
-        a, b = search(rows, lists, limit)
-        # Two vectors may meet in several tasks; the first of these counts their link.
-        task, tasks = group["task"][0], [set(t) for t in group["tasks"]]
-        first = np.array([min(tasks[x] & tasks[y]) == task for x, y in zip(a.tolist(), b.tolist())], bool)
-        links = np.bincount(a[first], times[b[first]], len(ids)).astype(np.int64)
-        root, before = np.arange(len(ids)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, a, root[b])
-            root = root[root]
-        return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
-
-    apart = placed.withColumn("task", F.explode("tasks"))
-    near = apart.select("task", "id", "embedding").groupBy("task").applyInPandas(build, "id bigint, near array<bigint>")
-    near = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = placed.join(near, "id").withColumn("task", F.explode("tasks")).groupBy("task").applyInPandas(find, "id bigint, links bigint, root bigint")
-    found = written(found, "found")
+        rows, shards, block = unit_rows(group["embedding"]), np.stack(group["shards"]), group["block"].to_numpy()
+        near = rows @ rows.T >= limit
+        np.fill_diagonal(near, True)
+        root = roots(near)
+        # Two vectors may meet in several tasks; the first shard they share counts their link.
+        np.fill_diagonal(near, False)
+        for shard in np.unique(shards[shards < group["shard"][0]]):
+            both = np.flatnonzero((shards == shard).any(axis=1))
+            near[np.ix_(both, both)] = False
+        if group["low"][0] != group["high"][0]:
+            near &= block[:, None] != block
+        links = (near @ group["times"].to_numpy(np.float64)).astype(np.int64)
+        return pd.DataFrame({"id": group["id"], "links": links, "root": group["id"].to_numpy()[root]})
+
+    tasks = in_tasks(distinct, centres(distinct, count, limit)).groupBy("shard", "low", "high")
+    found = written(tasks.applyInPandas(compare, "id bigint, links bigint, root bigint"), "found")
     groups = found.groupBy("id").agg(F.sum("links").alias("links")).join(
         components(found.where("id <> root").select("id", "root").toDF("a", "b")), F.col("id") == F.col("node"), "left")
     groups = distinct.join(groups, "id").select("embedding", (F.col("links") + F.col("times") - 1).alias("links"), F.coalesce("component", "id").alias("component"))

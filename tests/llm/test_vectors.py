@@ -40,6 +40,20 @@ def test_links_equal_all_pairs(spark, monkeypatch, blocks):
     assert got[len(rows) + 8].component_id == got[0].component_id
 
 
+@pytest.mark.parametrize("size, blocks", [(300, 4000), (1500, 4000), (1500, 500)])
+def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch, size, blocks):
+    monkeypatch.setattr(vectors, "TASK_VECTORS", blocks)
+    monkeypatch.setattr(vectors, "SHARD_VECTORS", 100)
+    r = np.random.default_rng(7)
+    rows = np.r_[r.normal(size=64) + 0.16 * r.normal(size=(size, 64)), r.normal(size=(1000, 64))].astype(np.float32)
+    df = spark.createDataFrame([(k, v.tolist(), None) for k, v in enumerate(rows)], SCHEMA).repartition(3)
+    unit = vectors.unit_rows(rows)
+    exact = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = sorted(vectors.near_duplicate_vectors(df).collect())
+    assert [g.n_links for g in got] == exact.tolist()
+    assert [g.component_id for g in got] == [0] * size + list(range(size, len(rows)))
+
+
 def test_recall_is_measured_against_all_vectors(spark):
     df, rows = table(spark)
     df = df.where(f"vec_id < {len(rows)}")
