@@ -85,9 +85,9 @@ def described(texts: DataFrame, like: Similarity) -> DataFrame:
     """Per document: n_shingles, a digest and a sketch of its set, and how it meets others.
 
     ``tokens`` are the n-grams at the front of its set. One that over COMBINED documents
-    of an Arrow slice have there is left to the first of them, which the others list in
-    ``met``, so that it reaches the shuffle once for each slice. ``sketch`` has the number
-    of n-grams in each of 256 ranges of their hashes.
+    of an Arrow slice have there is left to the first of them, which has it in ``shared``
+    instead and which the others list in ``met``, so that it reaches the shuffle once for
+    each slice. ``sketch`` has the number of n-grams in each of 256 ranges of their hashes.
     """
     counts = texts.sparkSession.sparkContext.broadcast(frequencies(texts, like.words))
 
@@ -104,16 +104,17 @@ def described(texts: DataFrame, like: Similarity) -> DataFrame:
         front = np.concatenate(fronts).view(np.int64)
         owner = np.repeat(np.arange(len(ids)), [len(f) for f in fronts])
         _, first, inverse, times = np.unique(front, return_index=True, return_inverse=True, return_counts=True)
-        new = (first[inverse] == np.arange(len(front))) | (times[inverse] <= COMBINED)
+        few, new = times[inverse] <= COMBINED, first[inverse] == np.arange(len(front))
         ends = np.cumsum([0, *map(len, fronts)])
-        tokens = [front[a:b][new[a:b]] for a, b in zip(ends, ends[1:])]
+        tokens, shared = ([front[a:b][chosen[a:b]] for a, b in zip(ends, ends[1:])] for chosen in (few, new & ~few))
         met: list[set[int]] = [set() for _ in ids]
-        for a, b in np.unique(np.stack([owner[~new], owner[first[inverse[~new]]]]), axis=1).T.tolist():
+        left = ~few & ~new
+        for a, b in np.unique(np.stack([owner[left], owner[first[inverse[left]]]]), axis=1).T.tolist():
             met[a].add(ids[b])
-        columns = [(ids, pa.int64()), (sizes, pa.int64()), (digests, pa.binary()), (sketches, pa.binary()), (tokens, pa.list_(pa.int64())), (map(list, met), pa.list_(pa.int64()))]
-        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in columns], names=["doc_id", "n_shingles", "digest", "sketch", "tokens", "met"])
+        columns = [(ids, pa.int64()), (sizes, pa.int64()), (digests, pa.binary()), (sketches, pa.binary()), *((c, pa.list_(pa.int64())) for c in (tokens, shared, map(list, met)))]
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in columns], names=["doc_id", "n_shingles", "digest", "sketch", "tokens", "shared", "met"])
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, tokens array<bigint>, met array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, tokens array<bigint>, shared array<bigint>, met array<bigint>"
     return map_batches(texts, describe, schema)
 
 
@@ -186,13 +187,18 @@ def candidates(seen: DataFrame, like: Similarity) -> DataFrame:
     """Pairs (a, b) that connect all documents that may link; of documents with equal sets the first stands for all.
 
     Few documents with an n-gram in front are paired, and a pair stays only if its sizes
-    and sketches allow a link. More than PAIRED count as connected without that test.
+    and sketches allow a link. More than PAIRED count as connected without that test, and
+    so do all with an n-gram that one of them has in ``shared``, as it stands for others.
     """
     token, least = Window.partitionBy("token"), like.percent / 100
-    front = seen.select(F.col("first_id").alias("id"), "n", F.explode("tokens").alias("token")).repartition("token").distinct()
-    front = front.select("*", F.count("*").over(token).alias("times"), F.min("id").over(token).alias("hub")).where("times > 1")
+    own = F.transform("tokens", lambda t: F.struct(t.alias("token"), F.lit(False).alias("shared")))
+    shared = F.transform("shared", lambda t: F.struct(t.alias("token"), F.lit(True).alias("shared")))
+    front = seen.select(F.col("first_id").alias("id"), "n", F.inline(F.concat(own, shared))).repartition("token")
+    front = front.groupBy("token", "id", "n").agg(F.max("shared").alias("shared"))
+    front = front.select("*", F.count("*").over(token).alias("times"), F.min("id").over(token).alias("hub"), F.max("shared").over(token).alias("joined")).where("times > 1")
     front = written(front, "front")
-    few = front.where(F.col("times") <= PAIRED)
+    paired = (F.col("times") <= PAIRED) & ~F.col("joined")
+    few = front.where(paired)
     a, b = few.select("token", F.col("id").alias("a"), F.col("n").alias("n")), few.select("token", F.col("id").alias("b"), F.col("n").alias("m"))
     pairs = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.least("n", "m") >= least * F.greatest("n", "m") - 1e-6))
     sketch = seen.where("doc_id = first_id").select("doc_id", "sketch")
@@ -206,7 +212,7 @@ def candidates(seen: DataFrame, like: Similarity) -> DataFrame:
             keep = np.abs(x - y).sum(axis=1) <= n + m - 2 * like.common(n, m)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    many = front.where((F.col("times") > PAIRED) & (F.col("id") != F.col("hub"))).select("id", "hub")
+    many = front.where(~paired & (F.col("id") != F.col("hub"))).select("id", "hub")
     met = seen.select("doc_id", F.explode("met"))
     same = seen.where("doc_id <> first_id").select("doc_id", "first_id")
     return pairs.mapInArrow(possible, "a bigint, b bigint").union(many).union(met).union(same)

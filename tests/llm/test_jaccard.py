@@ -62,6 +62,17 @@ def test_prefix_tree_joins_all_that_link(seed):
         assert sorted(tree.linked(np.searchsorted(u, own), like)) == expected
 
 
+def test_copies_link_across_slices_behind_a_longer_text(spark):
+    """A long text quotes one that many copies in its slice have, and a near copy lies in another slice."""
+    like, words = jaccard.Similarity(3, 90), lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    quoted, common = words("q", 52), words("c", 148)
+    texts = [(0, f"{quoted} {common}"), *((k, quoted) for k in range(1, 17)),
+             *((k, f"{common} {words(f'own{k}x', 60)}") for k in range(17, 57)), (57, f"{quoted} end")]
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in texts], SCHEMA)
+    docs = docs.repartitionByRange(2, "doc_id").sortWithinPartitions("doc_id")
+    assert rows(jaccard.near_duplicates(docs, like)) == all_pairs(texts, like)
+
+
 def test_odd_tables(no_docs, clashing_docs):
     assert jaccard.near_duplicates(no_docs).count() == 0
     assert jaccard.near_duplicates(clashing_docs).count() == clashing_docs.count()
