@@ -63,5 +63,37 @@ def test_licences_are_found_in_any_layout(spark, no_docs):
     assert licenses.scan(no_docs).count() == 0
 
 
+def test_common_licences_and_file_notices_are_known(spark):
+    whole = {p.stem: p.read_text("utf-8") for p in licenses.TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "Zlib", "Unlicense"} <= set(whole)
+    texts = [(name, "Copyright (c) 2021 Some One\n\n" + text.replace("\n", "\n  ")) for name, text in sorted(whole.items())]
+    notice = """# Copyright 2020 Some One
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+
+import os"""
+    gnu = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+More text."""
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate([t for _, t in texts] + [notice, gnu])], SCHEMA)
+    found = rows(licenses.scan(docs), "doc_id", "license", "notices")
+    found = [r[1:] for r in sorted(found)]
+    assert [license for license, _ in found] == [name for name, _ in texts] + [None, None]
+    assert [notices for _, notices in found[-2:]] == [["Apache-2.0"], ["GPL-2.0-or-later"]]
+
+
 def test_every_row_is_scanned(clashing_docs):
     assert licenses.scan(clashing_docs).count() == clashing_docs.count()
