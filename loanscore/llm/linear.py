@@ -37,6 +37,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """At most about ``rows`` labelled documents, chosen by a hash of their id: columns doc_id, text, label."""
     labels = labels.select(labels["doc_id"].alias("id"), labels[label].alias("label")).where("id is not null and label in (0, 1)")
     share = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 60)) < int(share * (1 << 60)))
     texts = docs.select(docs["doc_id"], F.coalesce(docs["text"], F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["id"]).select("doc_id", "text", "label").toPandas().sort_values("doc_id", ignore_index=True)
