@@ -17,6 +17,7 @@ from loanscore.llm.shared import id_and_text, load, map_batches, record, tokeniz
 PIECE = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 END_ID = 0
+SLICE_BYTES = 1 << 20  # of text encoded at a time, which takes some twenty times as much memory
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, id_col: str =
         return record(schema, rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(pieces)), pieces))), piece, start, length, crcs)
 
     schema = pa.schema(PIECE)
-    return map_batches(id_and_text(docs, id_col, text_col), cut, PIECE_SCHEMA)
+    return map_batches(id_and_text(docs, id_col, text_col), cut, PIECE_SCHEMA, max_bytes=SLICE_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), block_pieces: int = 8192) -> DataFrame:
