@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscore.llm.shared import id_and_text, load, written
+from loanscore.llm.shared import first_of_each, id_and_text, load, written
 
 # After 256 characters a chunk ends before the next two words that both begin with a
 # vowel, the first of at most four letters; after 8,192 it ends anywhere.
@@ -57,9 +57,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text no other row with a smaller id has, all columns unchanged."""
-    dropped = duplicate_groups(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
+    """One row of each group of equal texts, of the smallest id, all columns unchanged; ids may repeat.
+
+    Null and empty texts are one group.
+    """
+    return first_of_each(docs, lambda rows, row: duplicate_groups(rows, row, text_col).select("doc_id", "text_sha256"), id_col)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

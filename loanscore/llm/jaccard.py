@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscore.llm.shared import components, id_and_text, load, map_batches, slices, written
+from loanscore.llm.shared import components, first_of_each, id_and_text, load, map_batches, slices, written
 
 COUNTER_BITS = 20  # size of the table of n-gram frequencies: fixed, so that it can go to every worker
 GROUP_SHINGLES = 2_000_000  # about as many n-grams as one task compares at a time
@@ -258,10 +258,11 @@ def placed(members: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """The documents with the smallest id of their group, all columns unchanged."""
-    groups = near_duplicates(docs, like)
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """One row of each group of near duplicates, of the smallest id, all columns unchanged; ids may repeat.
+
+    Texts without words are kept, as they link with nothing.
+    """
+    return first_of_each(docs, lambda rows, row: near_duplicates(rows, like, row).select("doc_id", "component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,25 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def first_of_each(docs: DataFrame, groups: Callable[[DataFrame, str], DataFrame], id_col: str = "doc_id") -> DataFrame:
+    """One row of each group of ``docs``: of the smallest id, a null id coming last; all columns unchanged.
+
+    ``groups`` gets the documents and the name of a column that numbers their rows, and
+    returns (row, group). Rows are told apart by that number, so ids may repeat.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    members = written(groups(numbered, row).toDF("member", "group"), "members")
+    ids = numbered.select(F.col(row).alias("member"), F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"))
+    repeated = members.groupBy("group").agg(F.count("*").alias("copies")).where("copies > 1")
+    shared = members.join(repeated, "group").join(ids, "member")
+    first = shared.groupBy("group").agg(F.min(F.struct("last", "id", "member"))["member"].alias("first"))
+    dropped = shared.join(first, "group").where("member <> first").select("member")
+    return numbered.join(dropped, numbered[row] == dropped["member"], "left_anti").drop(row)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
                 text_col: str = "text", max_bytes: int = 4 << 20) -> DataFrame:
     """Apply ``work`` to Arrow slices of ``df`` of about ``max_bytes`` of text (one long text may exceed it)."""

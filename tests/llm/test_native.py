@@ -6,7 +6,9 @@ import hashlib
 import random
 import re
 
-from loanscore.llm import exact, licenses
+import pytest
+
+from loanscore.llm import exact, jaccard, licenses
 from tests.conftest import assert_same_rows, data_dir, duck
 from tests.llm.conftest import SCHEMA, rows
 
@@ -48,6 +50,15 @@ def test_kept_rows_are_unchanged(clashing_docs):
     assert len({normal(r.text) for r in kept.collect()}) == len({normal(r.text) for r in clashing_docs.collect()})
 
 
+@pytest.mark.parametrize("keep_first", [exact.without_duplicates, jaccard.without_near_duplicates])
+def test_copies_go_by_row_when_ids_repeat(spark, keep_first):
+    same, other, clean = ("one two three four five six " + end for end in ("seven", "and one more line", "but then all of it differs"))
+    docs = [(1, same, "a"), (1, same, "b"), (2, other, "a"), (3, other, "a"), (3, clean, "a"), (None, clean, "b")]
+    kept = keep_first(spark.createDataFrame(docs, "doc_id bigint, text string, dropped_id string"))
+    assert kept.columns == ["doc_id", "text", "dropped_id"]
+    assert rows(kept, "doc_id", "text") == sorted([(1, same), (2, other), (3, clean)], key=repr)
+
+
 def test_licences_are_found_in_any_layout(spark, no_docs):
     mit = licenses.MIT_TERMS.replace("\n", "\r\n  ").replace("copyright holders", "copyright owners").upper()
     texts = {
