@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscore.llm.pretokens import word_starts
+from loanscore.llm.pretokens import WORD_BYTES, word_starts
 from loanscore.llm.shared import id_and_text, load, map_batches, record, tokenizer_file
 
 SLICE_BYTES = 1 << 20
-CACHE_BYTES = 64 << 20  # of distinct fragments that a worker keeps
+CACHE_BYTES = 100 << 20  # of distinct fragments that a worker keeps
 
 
 def byte_letters() -> dict[str, int]:
@@ -120,7 +120,7 @@ class FragmentCodec:
             encoded = [self.merged(f) for f in new]
             counts = np.fromiter(map(len, encoded), np.int64, len(new))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.held += sum(map(len, new)) + 64 * len(new)
+            self.held += sum(map(len, new)) + WORD_BYTES * len(new)
             self.ids = np.r_[self.ids, np.fromiter((k for ids in encoded for k in ids), np.uint32, counts.sum())]
             self.counts = np.r_[self.counts, counts]
         return np.fromiter(map(self.known.__getitem__, fragments), np.int64, len(fragments))

@@ -12,7 +12,7 @@ import pyarrow as pa
 LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 4
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-MAX_CACHED_WORDS = 1_000_000
+WORD_BYTES = 200  # what an encoder keeps for a known word, beside its own bytes
 
 
 @functools.cache
@@ -69,15 +69,16 @@ class ColumnEncoder:
     """Encodes text columns, calling ``encode_words`` once for each distinct piece and keeping its ids.
 
     ``encode_words`` takes a list of UTF-8 pieces and returns all their ids in
-    order and the number of ids of each. At most MAX_CACHED_WORDS are kept.
+    order and the number of ids of each. Known words are forgotten when they take more than ``max_bytes``.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], max_bytes: int = 200 << 20):
+        self.encode_words, self.max_bytes = encode_words, max_bytes
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.held = 0
         self.ids, self.counts, self.begins = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,10 +102,11 @@ class ColumnEncoder:
         return ids, np.r_[0, ends][np.searchsorted(starts, offsets)]
 
     def _look_up(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > MAX_CACHED_WORDS:
+        if self.held > self.max_bytes:
             self._clear()
         if new := [w for w in words if w not in self.known]:
             ids, counts = self.encode_words(new)
+            self.held += sum(map(len, new)) + WORD_BYTES * len(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.begins = np.r_[self.begins, len(self.ids) + np.cumsum(counts) - counts].astype(np.int32)
             self.ids, self.counts = np.r_[self.ids, ids.astype(np.uint32)], np.r_[self.counts, counts].astype(np.int32)
@@ -134,4 +136,4 @@ def library_encoder(path: str) -> ColumnEncoder:
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         return ids, np.diff(np.searchsorted(np.cumsum(length[ids]), ends) + 1, prepend=0)
 
-    return ColumnEncoder(encode_words)
+    return ColumnEncoder(encode_words, max_bytes=32 << 20)  # encoding again is cheap

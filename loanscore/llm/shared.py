@@ -68,6 +68,8 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
             for part in slices(batch, text_col, max_bytes):
                 yield work(part)
 
+    # Rows shall reach Python in as small parts, too.
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return df.mapInArrow(run, schema)
 
 
