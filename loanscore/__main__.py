@@ -42,7 +42,7 @@ def _ingest(args) -> None:
     query = run_stream_ingest(
         spark, args.source, KeyedStore(spark, args.store), args.checkpoint,
         files_per_trigger=args.files_per_trigger, path_glob=args.glob,
-        available_now=not args.continuous, processing_time=args.interval, compact_every=args.compact_every,
+        available_now=not args.continuous, processing_time=args.interval, file_format=args.format,
     )
     if args.continuous:
         query.awaitTermination()
@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--glob")
     i.add_argument("--continuous", action="store_true")
     i.add_argument("--interval", default="60 seconds")
-    i.add_argument("--compact-every", type=int, default=0, help="fold the store into a snapshot every N batches")
+    i.add_argument("--format", choices=["parquet", "text"], default="parquet", help="numbered lines in Parquet, or NDJSON text")
     i.set_defaults(run=_ingest)
 
     args = parser.parse_args(argv)

@@ -8,13 +8,14 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscore.operators import evaluation, hashing, history, profile, reports, sampling
-from loanscore.plans import explain, training, tuning
+from loanscore.operators import drift, evaluation, hashing, history, profile, reports, sampling
+from loanscore.plans import explain, scoring, training, tuning
 from loanscore.session import fresh_dir
 from loanscore.sources import store as keyed_store
 from loanscore.sources.store import KeyedStore
@@ -29,6 +30,12 @@ def _loans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Data
     return load_tables(spark, folder, *LOAN_TABLES)
 
 
+def column_audit(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Type, rows, nulls, distinct values and total of every column of the three loan tables."""
+    return functools.reduce(DataFrame.unionByName, (
+        profile.column_audit(load_table(spark, folder, name, file_format), name) for name in LOAN_TABLES))
+
+
 # ---------------------------------------------------------------- profiling
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,10 +219,8 @@ def cv_fold_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the feed
 
-# The streaming ingest job takes about so much of the feed's files at a time, and
-# compacts the store into a snapshot after every COMPACT_EVERY batches.
+# The streaming ingest job takes about so much of the feed's files at a time.
 STREAM_BATCH_BYTES = 64 << 30
-COMPACT_EVERY = 4
 
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,6 +302,12 @@ def revolving_loan_lookup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing share and shift of each application field between the training table and the ingested store."""
+    app = profile.distinct_rows(load_table(spark, folder, "application"))
+    return drift.drift(app, ingested_store(spark, folder).collection("application"), drift.APPLICATION_FIELDS)
+
+
 def store_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The applicant feature table built from the ingested collections."""
     store = ingested_store(spark, folder)
@@ -327,14 +338,21 @@ def _run_stream(spark: SparkSession, folder: str):
     store = KeyedStore(spark, f"{work}/store")
     run_stream_ingest(
         spark, source, store, f"{work}/checkpoint",
-        path_glob=glob, bytes_per_trigger=STREAM_BATCH_BYTES, compact_every=COMPACT_EVERY,
+        path_glob=glob, bytes_per_trigger=STREAM_BATCH_BYTES,
     )
     return store
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into the keyed store; one row per (collection, record_id) of the final store."""
-    return _run_stream(spark, folder).records()
+    return _run_stream(spark, folder).records().select("collection", "record_id", "last_seq")
+
+
+def store_table_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the three loan tables into the store that the feed has filled; one row per record of the merged store."""
+    store = _run_stream(spark, folder)
+    store.import_tables(dict(zip(LOAN_TABLES, _loans(spark, folder))))
+    return store.records()
 
 
 def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +435,15 @@ def training_job(spark: SparkSession, folder: str) -> DataFrame:
     return training.training_job(app, prev, inst, weights)
 
 
+def score_store_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the models, load them again, and score every application of the store that the feed has filled."""
+    work = fresh_dir(spark, "scores")
+    scorer, _ = scoring.fit_scorer(*_loans(spark, folder))
+    scorer.save(spark, f"{work}/models")
+    scoring.score_store(ingested_store(spark, folder), f"{work}/models", f"{work}/scores")
+    return spark.read.parquet(f"{work}/scores")
+
+
 def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Forest and boosted-tree importances per hash bucket, with the features in each bucket."""
     features, encoded, config = _encoded(spark, folder)
@@ -435,9 +462,15 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuning
 
+def param_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered grid points of the three models with their settings."""
+    return tuning.param_grid(load_table(spark, folder, "tuning_axes"))
+
+
 def _cv(spark: SparkSession, folder: str, model: str) -> DataFrame:
     _, encoded, config = _encoded(spark, folder)
-    return tuning.cv_table(spark, model, tuning.cross_validate(encoded, model, config))
+    points = tuning.model_points(param_grid(spark, folder), model)
+    return tuning.cv_table(spark, points, tuning.cross_validate(encoded, points, config))
 
 
 def cv_random_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,8 +491,9 @@ def cv_gbt(spark: SparkSession, folder: str) -> DataFrame:
 def _tuning_rows(spark: SparkSession, folder: str):
     _, encoded, config = _encoded(spark, folder)
     for model in training.MODELS:
-        cv_model = tuning.cross_validate(encoded, model, config)
-        point, cv_auc = tuning.best_point(model, cv_model)
+        points = tuning.model_points(param_grid(spark, folder), model)
+        cv_model = tuning.cross_validate(encoded, points, config)
+        point, cv_auc = tuning.best_point(points, cv_model)
         yield model, point, cv_auc, cv_model, encoded
 
 
@@ -477,7 +511,7 @@ def tuning_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Tune each model by 3-fold grid search on the training split, refit the winner, score the holdout."""
     rows = []
     for model, point, cv_auc, cv_model, encoded in _tuning_rows(spark, folder):
-        rows.append((model, point["point"], tuning.settings_text(model, point), cv_auc, tuning.holdout_auc(cv_model.bestModel, encoded)))
+        rows.append((model, point["point"], tuning.settings_text(point), cv_auc, tuning.holdout_auc(cv_model.bestModel, encoded)))
     return spark.createDataFrame(rows, "model string, point int, params string, cv_auc double, holdout_auc double")
 
 

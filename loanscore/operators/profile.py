@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Columns never dropped: keys, the label, and the inputs of loan duration and of
 # the history means, per table.
@@ -81,6 +82,26 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def column_audit(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column its type, rows, nulls, distinct values and, for numbers, their total, in one pass over the table.
+
+    Text compares exactly; 0.0 and -0.0 are one value. The total is null for text and without any value.
+    """
+    entries, number = [], {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+    for name, dtype in df.dtypes:
+        value = F.col(name) + F.lit(0).cast(dtype) if name in number else F.col(name)
+        entries.append(F.struct(F.lit(name).alias("column_name"), F.lit(dtype).alias("data_type"), value.cast("string").alias("value"),
+                                (F.col(name).cast("double") if name in number else F.lit(None).cast("double")).alias("number")))
+    values = df.select(F.inline(F.array(*entries))).groupBy("column_name", "data_type", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("number").alias("total"))
+    audit = values.groupBy("column_name", "data_type").agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
+        F.count("value").alias("n_distinct"), F.sum("total").alias("total"))
+    columns = df.sparkSession.createDataFrame(df.dtypes, "column_name string, data_type string")
+    return columns.join(audit, ["column_name", "data_type"], "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_distinct")], "total")
+
+
 def null_profile(df: DataFrame, table_name: str, exclude: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Null count and null share of every column, in one pass over the table.
 

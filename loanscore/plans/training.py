@@ -72,6 +72,14 @@ def feature_columns(features: DataFrame, config: TrainingConfig) -> list[str]:
     return [c for c in features.columns if c not in skip]
 
 
+def hasher(features: DataFrame, config: TrainingConfig):
+    """The transformer that hashes the feature columns into the vector ``features``."""
+    from pyspark.ml.feature import FeatureHasher
+
+    cols = feature_columns(features, config)
+    return FeatureHasher(inputCols=cols, outputCol="features", numFeatures=config.num_features or len(cols))
+
+
 def encode(features: DataFrame, config: TrainingConfig) -> DataFrame:
     """Hash features once and pin the label mapping ('0' -> 0.0, '1' -> 1.0, so 1 is positive).
 
@@ -80,16 +88,14 @@ def encode(features: DataFrame, config: TrainingConfig) -> DataFrame:
     it without recomputing the joins, and a lost executor re-reads the files.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import FeatureHasher, StringIndexerModel
+    from pyspark.ml.feature import StringIndexerModel
 
     from loanscore.session import checkpoint_root
 
-    cols = feature_columns(features, config)
-    n = config.num_features or len(cols)
     pipeline = Pipeline(
         stages=[
             StringIndexerModel.from_labels(["0", "1"], inputCol="_label_text", outputCol="_label_index"),
-            FeatureHasher(inputCols=cols, outputCol="features", numFeatures=n),
+            hasher(features, config),
         ]
     )
     labelled = features.withColumn("_label_text", F.col("label").cast("string"))

@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Quotes inside a value are doubled, so backslashes are ordinary; blanks at its ends stay. An empty
+# text is written in quotes and a null as nothing. Values may hold line breaks, for which a file is
+# read by one task: deliver a large table in many files.
+CSV_DIALECT = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+# The reader puts this where a file has nothing and makes it a null. It must differ from an empty text.
+CSV_NULL = "\0null\0"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file with a header line.
+    """Read CSV files with a header line.
 
-    With ``schema`` the columns get the declared types; without it Spark infers
-    them with one extra pass over the file.
+    With ``schema`` the columns get the declared types; a header that names others, or a
+    value that doesn't fit its type, is an error. Without it Spark infers them with one
+    extra pass over the files.
     """
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.options(**CSV_DIALECT, nullValue=CSV_NULL)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.option("mode", "FAILFAST").schema(schema).csv(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files that ``csv_scan`` reads back unchanged."""
+    df.write.options(**CSV_DIALECT, emptyValue='""').csv(path)
 
 
 def ndjson_scan(spark: SparkSession, path: str, min_partitions: int = 8) -> DataFrame:

@@ -1,14 +1,14 @@
 """A keyed record store on Parquet: batch upserts, latest record per key on read.
 
-Every micro-batch is written once, to ``batches/batch-<id>``, partitioned by
-collection (``application``, ``prev_application``, ``installment`` and
-``rejected`` for the quarantine), in one shared column layout. Writing a batch
-id again replaces that batch, so a retried or replayed batch never
-duplicates anything. Readers merge all batches and keep, per ``_id``, the
-record from the latest feed position (``last_seq``); redelivered copies of a
-line carry the same position and content, so they collapse there too. The
-merge is a per-key top-1 that Spark pre-limits map-side, so a key updated many
-times costs one row per task.
+Every micro-batch of the feed is written to its own folder of the ``records`` table,
+partitioned by collection, and its refused lines to the ``rejected`` table. Writing a
+batch id again replaces that batch, so a retried or replayed batch never duplicates
+anything. Full extracts of tables are merged in as further batches.
+
+Readers settle each key: of its versions the one that stands last in the feed counts,
+and an extract counts as later than all that the store held when it was merged. The
+merge is a per-key top-1 that Spark pre-limits map-side, so a key updated many times
+costs one row per task.
 """
 
 from __future__ import annotations
@@ -18,15 +18,19 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanscore.functions.columns import instalment_id
 from loanscore.sources.tables import INSTALLMENT_DDL
-from loanscore.streaming.envelope import PAYLOAD_DDL, RECORD_TYPES, payload_fields
+from loanscore.streaming import envelope
+from loanscore.streaming.envelope import RECORD_TYPES, payload_fields
 
 # Key type of each collection's _id.
 ID_TYPES = {"application": "bigint", "prev_application": "bigint", "installment": "string"}
 
-REJECTED = "rejected"
+# Where a line stands in the feed: its delivery number, or in text files the file, the
+# first byte of the part that was read at once, and a number that grows within that part.
+POSITION = {"seq": "bigint", "file": "string", "block": "bigint", "row": "bigint"}
 
-REJECTED_DDL = "seq bigint, sent_at timestamp, line string, reason string"
+REJECTED_DDL = ", ".join(f"{n} {t}" for n, t in POSITION.items()) + ", sent_at timestamp, line string, reason string"
 
 METRICS_DDL = (
     "batch_id bigint, n_lines bigint, n_application bigint, n_prev_application bigint, "
@@ -43,19 +47,12 @@ def _union_fields() -> list[tuple[str, str]]:
     return list(out.items())
 
 
-# Stored layout shared by all collections of a batch (the partition column
-# ``collection`` comes from the folder name).
-BATCH_FIELDS = [("record_id", "string"), ("seq", "bigint")] + _union_fields() + [
-    ("sent_at", "timestamp"), ("line", "string"), ("reason", "string")
-]
+# Stored layout shared by all collections (the partition column ``collection`` comes from
+# the folder name). ``import_no`` numbers the extracts merged in; it is null for feed lines.
+BATCH_FIELDS = [("record_id", "string"), *POSITION.items(), ("import_no", "int")] + _union_fields()
 BATCH_DDL = ", ".join(f"{n} {t}" for n, t in BATCH_FIELDS)
 
 
-def collection_ddl(name: str) -> str:
-    """Read layout of a collection: _id, the payload fields, last_seq."""
-    return f"_id {ID_TYPES[name]}, {PAYLOAD_DDL[name]}, last_seq bigint"
-
-
 def _is_missing(exc: Exception, *conditions: str) -> bool:
     """Whether a read failed only because nothing has been written there yet."""
     condition = getattr(exc, "getCondition", lambda: None)()
@@ -74,54 +71,56 @@ def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-SNAPSHOT_DDL = "upto_batch bigint, path string"
-
-
 class KeyedStore:
     """The three record collections, the quarantine of rejected lines, and batch metrics.
 
-    Layout under ``root``: ``batches/batch_id=<n>/collection=<name>/`` (one
-    write per micro-batch), ``snapshots/`` (compacted collections) with a small
-    ``_snapshots`` table naming the latest one, and ``_metrics/``.
+    Layout under ``root``: ``records/batch=<name>/collection=<name>/``,
+    ``rejected/batch=<name>/`` and ``_metrics/``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._batches = posixpath.join(root, "batches")
-        self._manifest = posixpath.join(root, "_snapshots")
-
-    def _batch_dir(self, batch_id: int) -> str:
-        return posixpath.join(self._batches, f"batch_id={batch_id}")
+        self._records = posixpath.join(root, "records")
+        self._rejected = posixpath.join(root, "rejected")
 
-    def write_ingest_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch (``BATCH_FIELDS`` plus ``collection``); rewriting a batch id replaces it."""
+    def write_records(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the records of one feed batch (``BATCH_FIELDS`` plus ``collection``); the same batch id replaces it."""
         rows.select(*[n for n, _ in BATCH_FIELDS], "collection").write.mode("overwrite").partitionBy(
             "collection"
-        ).parquet(self._batch_dir(batch_id))
+        ).parquet(posixpath.join(self._records, f"batch={batch_id}"))
 
-    def batch_counts(self, batch_id: int) -> dict[str, int]:
-        """Distinct feed lines per collection written by one batch (a few rows to the driver)."""
-        try:
-            written = self.spark.read.parquet(self._batch_dir(batch_id))
-        except Exception as exc:  # an empty batch writes no data files
-            if _is_missing(exc, "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-                return {}
-            raise
-        return {
-            r["collection"]: r["n"]
-            for r in written.groupBy("collection").agg(F.count_distinct("seq").alias("n")).collect()
-        }
+    def write_rejected(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the refused lines of one feed batch; the same batch id replaces them."""
+        rows.write.mode("overwrite").parquet(posixpath.join(self._rejected, f"batch={batch_id}"))
 
     def write_metrics(self, rows: DataFrame, batch_id: int) -> None:
         rows.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self.root, "_metrics", f"batch-{batch_id:012d}"))
 
-    def _read(self, path: str, ddl: str, recursive: bool = False, base: str | None = None) -> DataFrame:
+    def import_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Merge full extracts, by collection name, into the collections.
+
+        An extract's row replaces the record of its key whole; keys that it lacks stay as they
+        are, and lines that the feed delivers later replace it in turn. Merging the same extract
+        again changes nothing. Of rows that share a key, ``keyed_rows`` says which one counts.
+        """
+        last = self._read(self._records, BATCH_DDL).agg(
+            F.max(F.struct(*POSITION)).alias("position"), F.coalesce(F.max("import_no"), F.lit(0)).alias("import_no")).first()
+        position = last["position"].asDict() if last["position"] else {}
+        given = {**{n: F.lit(position.get(n)) for n in POSITION}, "import_no": F.lit(last["import_no"] + 1)}
+        merged = None
+        for name, rows in tables.items():
+            own = {n for n, _ in payload_fields(name)} & set(rows.columns)
+            keyed = keyed_rows(rows, name)
+            rows = keyed.select(F.lit(name).alias("collection"), *[
+                given.get(n, F.col("_id") if n == "record_id" else F.col(n) if n in own else F.lit(None)).cast(t).alias(n) for n, t in BATCH_FIELDS])
+            merged = rows if merged is None else merged.unionByName(rows)
+        merged.write.mode("append").partitionBy("collection").parquet(posixpath.join(self._records, f"batch=import-{last['import_no'] + 1}"))
+
+    def _read(self, path: str, ddl: str, recursive: bool = False) -> DataFrame:
         reader = self.spark.read.schema(ddl)
         if recursive:
             reader = reader.option("recursiveFileLookup", "true")
-        if base:
-            reader = reader.option("basePath", base)
         try:
             return reader.parquet(path)
         except Exception as exc:  # nothing written yet reads as empty
@@ -129,72 +128,21 @@ class KeyedStore:
                 return self.spark.createDataFrame([], ddl)
             raise
 
-    def latest_snapshot(self) -> tuple[int, str] | None:
-        """(last batch folded in, folder) of the newest compaction, if any."""
-        rows = self._read(self._manifest, SNAPSHOT_DDL).orderBy(F.desc("upto_batch")).limit(1).collect()
-        return (rows[0]["upto_batch"], rows[0]["path"]) if rows else None
-
-    def _rows(self, collection: str, after: int | None = None, upto: int | None = None) -> DataFrame:
-        """Batch rows of one collection from batches in (after, upto]; the filters prune folders."""
-        rows = self._read(self._batches, f"{BATCH_DDL}, batch_id bigint, collection string", base=self._batches)
-        rows = rows.where(F.col("collection") == collection)
-        if after is not None:
-            rows = rows.where(F.col("batch_id") > after)
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") <= upto)
-        return rows
-
-    def _batch_versions(self, name: str, after: int | None = None, upto: int | None = None) -> DataFrame:
-        fields = [n for n, _ in payload_fields(name)]
-        return self._rows(name, after, upto).select(
-            F.col("record_id").cast(ID_TYPES[name]).alias("_id"), *fields, F.col("seq").alias("last_seq")
-        )
-
     def versions(self, name: str) -> DataFrame:
-        """Every stored version of a collection's records: the latest snapshot plus newer batches."""
-        snap = self.latest_snapshot()
-        if snap is None:
-            return self._batch_versions(name)
-        upto, path = snap
-        folded = self._read(posixpath.join(path, name), collection_ddl(name))
-        return folded.unionByName(self._batch_versions(name, after=upto))
+        """Every stored version of a collection's records: _id, the payload fields, and what orders them."""
+        rows = self._read(self._records, f"{BATCH_DDL}, batch string, collection string").where(F.col("collection") == name)
+        return rows.select(F.col("record_id").cast(ID_TYPES[name]).alias("_id"), *[n for n, _ in payload_fields(name)], *POSITION, "import_no")
 
     def collection(self, name: str) -> DataFrame:
-        """The current records of a collection: the latest version per _id."""
-        return latest_by_key(self.versions(name), "_id", ["last_seq"])
+        """The current records of a collection: _id, the payload fields, and last_seq, the delivery number of the
+        record's feed line (null if it came from an extract or from a feed without such numbers)."""
+        latest = latest_by_key(self.versions(name), "_id", [*POSITION, "import_no"])
+        return latest.select("_id", *[n for n, _ in payload_fields(name)], F.when(F.col("import_no").isNull(), F.col("seq")).alias("last_seq"))
 
     def rejected(self) -> DataFrame:
-        """Quarantined lines, each delivered line once."""
-        snap = self.latest_snapshot()
-        batch_rows = self._rows(REJECTED, after=snap[0] if snap else None).select("seq", "sent_at", "line", "reason")
-        if snap is not None:
-            batch_rows = self._read(posixpath.join(snap[1], REJECTED), REJECTED_DDL).unionByName(batch_rows)
-        return batch_rows.dropDuplicates(["seq"])
-
-    def compact(self, upto_batch: int) -> str:
-        """Fold every batch up to ``upto_batch`` into a new snapshot; later reads start from it.
-
-        The snapshot is written first and then named in the ``_snapshots``
-        table, so a compaction that stops half-way is never read. Running it
-        again for the same batch rewrites the same snapshot. Older batch and
-        snapshot folders stay where they are; reads skip them by partition.
-        """
-        prior = self.latest_snapshot()
-        if prior is not None and prior[0] >= upto_batch:
-            return prior[1]
-        path = posixpath.join(self.root, "snapshots", f"upto-{upto_batch:012d}")
-        after = prior[0] if prior is not None else None
-        for name in RECORD_TYPES:
-            rows = self._batch_versions(name, after=after, upto=upto_batch)
-            if prior is not None:
-                rows = self._read(posixpath.join(prior[1], name), collection_ddl(name)).unionByName(rows)
-            write_keyed(latest_by_key(rows, "_id", ["last_seq"]), posixpath.join(path, name))
-        rejected = self._rows(REJECTED, after=after, upto=upto_batch).select("seq", "sent_at", "line", "reason")
-        if prior is not None:
-            rejected = self._read(posixpath.join(prior[1], REJECTED), REJECTED_DDL).unionByName(rejected)
-        rejected.dropDuplicates(["seq"]).write.mode("overwrite").parquet(posixpath.join(path, REJECTED))
-        self.spark.createDataFrame([(upto_batch, path)], SNAPSHOT_DDL).coalesce(1).write.mode("append").parquet(self._manifest)
-        return path
+        """Quarantined lines, each delivered line once: seq, sent_at, line, reason."""
+        lines = self._read(self._rejected, f"{REJECTED_DDL}, batch string").dropDuplicates([*POSITION])
+        return lines.select("seq", "sent_at", "line", "reason")
 
     def metrics(self) -> DataFrame:
         """One row per micro-batch written."""
@@ -211,11 +159,13 @@ class KeyedStore:
         return out
 
     def records(self) -> DataFrame:
-        """Every (collection, record_id, last_seq) of the final store, keys as text."""
+        """Every record of the final store: collection, record_id (the key as text), last_seq, sk_id_curr (its
+        applicant) and amount (its credit, of an instalment what was paid)."""
         out = None
         for name in RECORD_TYPES:
             f = self.collection(name).select(
-                F.lit(name).alias("collection"), F.col("_id").cast("string").alias("record_id"), "last_seq"
+                F.lit(name).alias("collection"), F.col("_id").cast("string").alias("record_id"), "last_seq",
+                F.col("SK_ID_CURR").alias("sk_id_curr"), F.col("AMT_PAYMENT" if name == "installment" else "AMT_CREDIT").alias("amount"),
             )
             out = f if out is None else out.unionByName(f)
         return out
@@ -224,21 +174,33 @@ class KeyedStore:
         """The record with the smallest key of each non-empty collection (numbers as numbers, text as text)."""
         out = None
         for name in RECORD_TYPES:
-            f = (
-                self.collection(name)
-                .orderBy("_id")
-                .limit(1)
-                .select(
-                    F.lit(name).alias("collection"),
-                    F.col("_id").cast("string").alias("record_id"),
-                    F.col("SK_ID_CURR").cast("bigint").alias("sk_id_curr"),
-                    "last_seq",
-                )
+            # Only versions of the smallest key have to be settled.
+            versions = self.versions(name)
+            first = versions.where(F.col("_id") == versions.agg(F.min("_id")).scalar())
+            f = latest_by_key(first, "_id", [*POSITION, "import_no"]).select(
+                F.lit(name).alias("collection"),
+                F.col("_id").cast("string").alias("record_id"),
+                F.col("SK_ID_CURR").cast("bigint").alias("sk_id_curr"),
+                F.when(F.col("import_no").isNull(), F.col("seq")).alias("last_seq"),
             )
             out = f if out is None else out.unionByName(f)
         return out
 
 
+def keyed_rows(rows: DataFrame, collection: str) -> DataFrame:
+    """A table's rows with their record key in ``_id``, one per key; rows without a whole key are left out.
+
+    Of instalments that share a key the greatest by the merge order counts; other rows
+    that share one are taken to be copies.
+    """
+    if collection == "installment":
+        keyed = installment_keyed_merge(rows)
+    else:
+        key = "SK_ID_CURR" if collection == "application" else "SK_ID_PREV"
+        keyed = rows.withColumn("_id", F.col(key)).dropDuplicates([key])
+    return keyed.where(F.col("_id").isNotNull())
+
+
 # Order that picks the surviving instalment row per key in a batch upsert.
 INSTALLMENT_MERGE_ORDER = ["DAYS_INSTALMENT", "AMT_INSTALMENT", "AMT_PAYMENT", "DAYS_ENTRY_PAYMENT"]
 
@@ -249,8 +211,6 @@ def installment_keyed_merge(inst: DataFrame) -> DataFrame:
     Deterministic whatever the row order or partitioning, so merging the same
     rows again gives the same collection.
     """
-    from loanscore.functions.columns import instalment_id
-
     cols = inst.columns
     keyed = inst.select(instalment_id().alias("_id"), *cols)
     return latest_by_key(keyed, "_id", INSTALLMENT_MERGE_ORDER)
@@ -294,3 +254,19 @@ FROM (
   FROM installment
 ) WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): the loan tables merged into the store that the feed has filled.
+STORE_TABLE_IMPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS collection, CAST(coalesce(t._id, f._id) AS VARCHAR) AS record_id,
+       CASE WHEN t._id IS NULL THEN f.last_seq END AS last_seq,
+       CASE WHEN t._id IS NULL THEN f.SK_ID_CURR ELSE t.SK_ID_CURR END AS sk_id_curr,
+       CASE WHEN t._id IS NULL THEN f.{amount} ELSE t.{amount} END AS amount
+FROM ({table}) t FULL JOIN ({feed}) f ON t._id = f._id
+"""
+    for name, amount, table, feed in [
+        ("application", "AMT_CREDIT", "SELECT DISTINCT SK_ID_CURR AS _id, SK_ID_CURR, AMT_CREDIT FROM application", envelope.COLLECTION_APPLICATION_SQL),
+        ("prev_application", "AMT_CREDIT", "SELECT SK_ID_PREV AS _id, SK_ID_CURR, AMT_CREDIT FROM prev_application", envelope.COLLECTION_PREV_APPLICATION_SQL),
+        ("installment", "AMT_PAYMENT", INSTALLMENT_KEYED_MERGE_SQL, envelope.COLLECTION_INSTALLMENT_SQL),
+    ]
+)

@@ -11,6 +11,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanscore.sources.files import csv_scan
+
 # One current loan application per applicant.
 APPLICATION_DDL = (
     "SK_ID_CURR bigint, TARGET int, NAME_CONTRACT_TYPE string, CODE_GENDER string, "
@@ -54,6 +56,9 @@ MODEL_SCORES_DDL = "SK_ID_CURR bigint, model string, label double, probability d
 # Weight sets for blending the three models.
 BLEND_WEIGHTS_DDL = "weight_set int, w_rf double, w_lr double, w_gbt double"
 
+# Ranges of settings to search when tuning the models.
+TUNING_AXES_DDL = "axis_id bigint, model string, setting string, first_value double, last_value double, n_values int"
+
 TABLE_DDL = {
     "application": APPLICATION_DDL,
     "prev_application": PREV_APPLICATION_DDL,
@@ -61,6 +66,7 @@ TABLE_DDL = {
     "credit_stream": CREDIT_STREAM_DDL,
     "model_scores": MODEL_SCORES_DDL,
     "blend_weights": BLEND_WEIGHTS_DDL,
+    "tuning_axes": TUNING_AXES_DDL,
 }
 
 
@@ -74,16 +80,19 @@ def table_columns(name: str) -> list[str]:
     return [part.strip().split(" ", 1)[0] for part in TABLE_DDL[name].split(",")]
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lives inside a folder of Parquet tables."""
-    return posixpath.join(folder, f"{name}.parquet")
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    """Where a table lives inside a folder of tables."""
+    return posixpath.join(folder, f"{name}.{file_format}")
 
 
-def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of ``folder`` with its declared schema."""
-    return spark.read.schema(table_schema(name)).parquet(table_path(folder, name))
+def load_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one table of ``folder`` (``parquet`` or ``csv``) with its declared schema."""
+    path = table_path(folder, name, file_format)
+    if file_format == "csv":
+        return csv_scan(spark, path, table_schema(name))
+    return spark.read.schema(table_schema(name)).parquet(path)
 
 
-def load_tables(spark: SparkSession, folder: str, *names: str) -> tuple[DataFrame, ...]:
+def load_tables(spark: SparkSession, folder: str, *names: str, file_format: str = "parquet") -> tuple[DataFrame, ...]:
     """Read several tables of ``folder``, in the order named."""
-    return tuple(load_table(spark, folder, n) for n in names)
+    return tuple(load_table(spark, folder, n, file_format) for n in names)

@@ -1,12 +1,12 @@
 """Structured Streaming ingest of the credit feed into the keyed store.
 
-The feed (seq, sent_at, line) is read as a file stream with a declared
-schema. Every micro-batch is handled by ``BatchIngest``: lines are classified
-once and written once, valid records to their collection and rejected lines
-to the quarantine, plus one metrics row per batch. Redelivered lines need no
-shuffle here: copies share their seq and content and collapse when read.
-The query is checkpointed, so a stopped job resumes where it stopped; a
-replayed batch rewrites the same batch folders and changes nothing.
+The feed comes as Parquet files of numbered lines (seq, sent_at, line) or as plain
+NDJSON text files, and is read as a file stream. Every micro-batch is handled by
+``BatchIngest``: valid records go to their collection and refused lines to the
+quarantine, plus one metrics row per batch. Redelivered lines need no shuffle
+here: copies share their seq and content and collapse when read. The query is
+checkpointed, so a stopped job resumes where it stopped; a replayed batch
+rewrites the same batch folders and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,71 +14,66 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanscore.operators.sampling import N_SLICES, SLICE_SEED, key_bucket
-from loanscore.sources.store import BATCH_FIELDS, METRICS_DDL, REJECTED, KeyedStore
+from loanscore.sources.store import BATCH_FIELDS, METRICS_DDL, POSITION, KeyedStore
 from loanscore.sources.tables import CREDIT_STREAM_DDL
 from loanscore.streaming import envelope
 
 log = logging.getLogger("loanscore.ingest")
 
 
-def batch_rows(parsed: DataFrame) -> DataFrame:
-    """Parsed lines in the store's batch layout, with the collection each belongs to.
+def positioned(batch: DataFrame) -> DataFrame:
+    """Feed lines with their place in the feed: the columns of ``POSITION``, sent_at and line.
 
-    Valid lines carry their record id and typed payload fields (a field only
-    for the kinds whose schema has it); rejected lines carry the verbatim line,
-    its delivery time and the reason.
+    Text lines (``text_source``) stand in the order of their files' paths and of the files. The
+    numbers of a part differ from one reading to the next, but not their order; a batch that is
+    read again is written again whole.
     """
-    ok = F.col("status") == "ok"
+    if "seq" in batch.columns:
+        return batch.select("seq", *[F.lit(None).cast(t).alias(n) for n, t in POSITION.items() if n != "seq"], "sent_at", "line")
+    return batch.select(F.lit(None).cast("bigint").alias("seq"), "file", "block", F.monotonically_increasing_id().alias("row"),
+                        F.lit(None).cast("timestamp").alias("sent_at"), "line")
+
+
+def batch_records(parsed: DataFrame) -> DataFrame:
+    """The valid lines in the store's layout: record id and typed payload fields, with the collection of each."""
     kinds_with = {}
     for kind in envelope.RECORD_TYPES:
         for name, dtype in envelope.payload_fields(kind):
-            kinds_with.setdefault((name, dtype), []).append(kind)
-    cols = [
-        F.when(ok, F.col("record_type")).otherwise(F.lit(REJECTED)).alias("collection"),
-        F.when(ok, F.col("record_key")).alias("record_id"),
-        F.col("seq"),
-    ]
-    for name, dtype in BATCH_FIELDS:
-        if (name, dtype) in kinds_with:
-            value = F.try_variant_get(F.col("data"), f"$.{name}", dtype)
-            cols.append(F.when(ok & F.col("record_type").isin(*kinds_with[(name, dtype)]), value).alias(name))
-    cols += [
-        F.when(~ok, F.col("sent_at")).alias("sent_at"),
-        F.when(~ok, F.col("line")).alias("line"),
-        F.when(~ok, F.col("status")).alias("reason"),
+            kinds_with.setdefault(name, []).append(kind)
+    given = {"record_id": F.col("record_key"), "import_no": F.lit(None).cast("int"), **{n: F.col(n) for n in POSITION}}
+    fields = [
+        given[name].alias(name) if name in given else
+        F.when(F.col("record_type").isin(*kinds_with[name]), F.try_variant_get(F.col("data"), f"$.{name}", dtype)).alias(name)
+        for name, dtype in BATCH_FIELDS
     ]
-    return parsed.select(*cols)
+    return parsed.where("status = 'ok'").select(F.col("record_type").alias("collection"), *fields)
 
 
 class BatchIngest:
     """``foreachBatch`` handler writing one micro-batch into a ``KeyedStore``.
 
-    One pass: the batch is parsed and written once, partitioned by collection;
-    the per-kind line counts are then read back from the written batch. With
-    ``compact_every`` the store is compacted after every that many batches,
-    so reads merge one snapshot and a bounded number of recent batches.
+    Lines are counted while the records are written. A redelivered line counts each time it is received.
     """
 
-    def __init__(self, store: KeyedStore, compact_every: int = 0):
+    def __init__(self, store: KeyedStore):
         self.store = store
-        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.time()
-        self.store.write_ingest_batch(batch_rows(envelope.parse_envelopes(batch)), batch_id)
-        counts = self.store.batch_counts(batch_id)
-        seconds = time.time() - started
-        n_lines = sum(counts.values())
-        log.info("batch %d: %d lines %s in %.2fs", batch_id, n_lines, counts, seconds)
-        metrics = [(batch_id, n_lines, counts.get("application", 0), counts.get("prev_application", 0),
-                    counts.get("installment", 0), counts.get(REJECTED, 0), seconds)]
-        self.store.write_metrics(batch.sparkSession.createDataFrame(metrics, METRICS_DDL), batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.store.compact(batch_id)
+        parsed = envelope.parse_envelopes(positioned(batch))
+        received, kinds = Observation(), envelope.RECORD_TYPES
+        of_kind = [F.count_if(F.col("status").eqNullSafe("ok") & F.col("record_type").eqNullSafe(k)).alias(k) for k in kinds]
+        self.store.write_records(batch_records(parsed.observe(received, F.count(F.lit(1)).alias("lines"), *of_kind)), batch_id)
+        self.store.write_rejected(parsed.where("status <> 'ok'").select(*POSITION, "sent_at", "line", F.col("status").alias("reason")), batch_id)
+        counts, seconds = received.get, time.time() - started
+        log.info("batch %d: %s in %.2fs", batch_id, counts, seconds)
+        records = [counts[k] for k in kinds]
+        metrics = [(batch_id, counts["lines"], *records, counts["lines"] - sum(records), seconds)]
+        self.store.write_metrics(self.store.spark.createDataFrame(metrics, METRICS_DDL), batch_id)
 
 
 def write_feed_slices(feed: DataFrame, path: str, n_slices: int = N_SLICES, seed: int = SLICE_SEED) -> None:
@@ -110,6 +105,22 @@ def stream_source(spark: SparkSession, source: str, files_per_trigger: int = 100
     return reader.parquet(source).select("seq", "sent_at", "line")
 
 
+def text_source(spark: SparkSession, source: str, files_per_trigger: int = 100, path_glob: str | None = None,
+                bytes_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a streaming DataFrame (file, block, line) over the NDJSON text files of ``source``.
+
+    ``block`` is the first byte of the part of a large file that the line was read with.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option(*limit)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    return reader.text(source).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+SOURCES = {"parquet": stream_source, "text": text_source}
+
+
 def run_stream_ingest(
     spark: SparkSession,
     source: str,
@@ -119,17 +130,17 @@ def run_stream_ingest(
     path_glob: str | None = None,
     available_now: bool = True,
     processing_time: str = "60 seconds",
-    compact_every: int = 0,
     bytes_per_trigger: int | None = None,
+    file_format: str = "parquet",
 ):
-    """Start the ingest over the Parquet files of ``source`` and return the query.
+    """Start the ingest over the files of ``source``, of a format in ``SOURCES``, and return the query.
 
     With ``available_now`` the query processes everything present, in batches
     of ``files_per_trigger`` files or ``bytes_per_trigger`` bytes, and stops; otherwise it runs on a
     ``processing_time`` trigger until stopped.
     """
-    lines = stream_source(spark, source, files_per_trigger, path_glob, bytes_per_trigger)
-    writer = lines.writeStream.foreachBatch(BatchIngest(store, compact_every)).option("checkpointLocation", checkpoint)
+    lines = SOURCES[file_format](spark, source, files_per_trigger, path_glob, bytes_per_trigger)
+    writer = lines.writeStream.foreachBatch(BatchIngest(store)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
     if available_now:

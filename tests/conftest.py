@@ -10,7 +10,7 @@ import pytest
 
 from loanscore.session import build_session
 
-LOAN_TABLES = ("application", "prev_application", "installment", "credit_stream", "model_scores", "blend_weights")
+LOAN_TABLES = ("application", "prev_application", "installment", "credit_stream", "model_scores", "blend_weights", "tuning_axes")
 
 
 def data_dir(name: str) -> str:

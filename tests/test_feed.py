@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import posixpath
 import tempfile
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loanscore.sources.store import KeyedStore
 from loanscore.sources.tables import CREDIT_STREAM_DDL
 from loanscore.streaming import envelope
-from loanscore.streaming.ingest import BatchIngest, run_stream_ingest, write_feed_slices
+from loanscore.streaming.ingest import BatchIngest, run_stream_ingest, text_source, write_feed_slices
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -138,24 +140,71 @@ def test_slices_are_disjoint_and_depend_on_seq_only(spark):
     assert min(sizes) > 0.5 * 100 and max(sizes) < 1.5 * 100
 
 
-def test_compaction_keeps_the_same_records(spark):
-    feed = _feed(spark, [(seq, line) for seq, line, *_ in CASES])
-    batches = [feed.where(F.col("seq") % 3 == i) for i in range(3)]
-    updates = _feed(spark, [(30, _app(10, "M", AMT_CREDIT=7.0)), (31, _inst(4, 1, 2, 99.0)), (32, "{broken")])
-    plain = KeyedStore(spark, tempfile.mkdtemp(prefix="plain-"))
-    compacted = KeyedStore(spark, tempfile.mkdtemp(prefix="compacted-"))
-    for i, b in enumerate(batches + [updates]):
-        BatchIngest(plain)(b, i)
-        BatchIngest(compacted, compact_every=2)(b, i)
-    assert compacted.latest_snapshot()[0] == 3
-    assert compacted.compact(1) == compacted.latest_snapshot()[1]  # an older compaction is a no-op
-    for name in ("application", "prev_application", "installment"):
-        assert sorted(plain.collection(name).collect()) == sorted(compacted.collection(name).collect())
-    assert sorted(plain.rejected().collect()) == sorted(compacted.rejected().collect())
-    assert sorted(plain.inventory().collect()) == sorted(compacted.inventory().collect())
-    # A batch after the snapshot is read on top of it.
-    BatchIngest(compacted)(_feed(spark, [(40, _app(10, "F"))]), 4)
-    assert {r["_id"]: r["CODE_GENDER"] for r in compacted.collection("application").collect()}[10] == "F"
+def test_batch_metrics_count_every_received_line(spark):
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"))
+    BatchIngest(store)(_feed(spark, CASES + CASES[:2]), 7)
+    row = store.metrics().first()
+    assert tuple(row)[:-1] == (7, len(CASES) + 2, 4, 1, 2, len(CASES) - 5) and row["seconds"] > 0
+    BatchIngest(store)(_feed(spark, CASES).where("seq < 0"), 8)
+    assert [tuple(r)[:-1] for r in store.metrics().where("batch_id = 8").collect()] == [(8, 0, 0, 0, 0, 0)]
+
+
+def test_text_lines_keep_their_order_over_files_parts_and_a_stop(spark):
+    """Each of 40 applications is sent once in each of five files; the last line of a key wins, however parts are read."""
+    work = tempfile.mkdtemp(prefix="text-")
+    os.mkdir(posixpath.join(work, "feed"))
+    for number in reversed(range(5)):  # the first file of the text is the newest one
+        lines = [_app(k, AMT_CREDIT=1000.0 * number + i) for i in range(3) for k in range(40)] + ["", "{broken"]
+        if number == 4:
+            lines.append(json.dumps({"type": "application", "data": {"SK_ID_CURR": 7}}))
+        with open(posixpath.join(work, "feed", f"part-{number}.ndjson"), "w") as file:
+            file.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        store, checkpoint = KeyedStore(spark, posixpath.join(work, "store")), posixpath.join(work, "checkpoint")
+        lines = text_source(spark, posixpath.join(work, "feed"), files_per_trigger=1)
+        ingest, stops = BatchIngest(store), {2}
+
+        def stopping(batch, batch_id):
+            """Write the batch, but stop once before the stream can note that it has."""
+            ingest(batch, batch_id)
+            if batch_id in stops:
+                stops.clear()
+                raise RuntimeError("stopped midway")
+
+        for _ in range(2):
+            query = lines.writeStream.foreachBatch(stopping).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as stop:
+                assert "stopped midway" in str(stop)
+                assert store.metrics().count() == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert store.metrics().count() == 5 and not stops
+    found = {r["record_id"]: r["amount"] for r in store.records().collect()}
+    assert found == {str(k): 4002.0 for k in range(40)} | {"7": None}
+    assert store.rejected().groupBy("line").count().where("count = 5").count() == 2
+
+
+def test_extracts_replace_records_until_the_feed_sends_later_ones(spark):
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"))
+    BatchIngest(store)(_feed(spark, [(1, _app(10, AMT_CREDIT=1.0)), (2, _app(20, AMT_CREDIT=2.0)), (3, _inst(4, 1, 2, 3.0))]), 0)
+
+    def extract(*rows):
+        return {"application": spark.createDataFrame([(k, amount, "x") for k, amount in rows], "SK_ID_CURR bigint, AMT_CREDIT double, seq string")}
+
+    def apps():
+        return {r["record_id"]: (r["amount"], r["last_seq"]) for r in store.records().where("collection = 'application'").collect()}
+
+    for _ in range(2):  # merging an extract again changes nothing
+        store.import_tables(extract((10, None), (10, None), (30, 3.0), (None, 1.0)))
+        assert apps() == {"10": (None, None), "20": (2.0, 2), "30": (3.0, None)}
+    BatchIngest(store)(_feed(spark, [(4, _app(30, AMT_CREDIT=4.0))]), 1)
+    store.import_tables(extract((20, 5.0)))
+    assert apps() == {"10": (None, None), "20": (5.0, None), "30": (4.0, 4)}
+    assert store.records().where("collection = 'installment'").count() == 1
 
 
 def test_text_after_the_record_is_rejected(spark):

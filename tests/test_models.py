@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanscore import jobs
 from loanscore.operators import evaluation, hashing
-from loanscore.plans import explain, training, tuning
+from loanscore.plans import explain, scoring, training, tuning
 from loanscore.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -77,11 +77,12 @@ def test_coefficient_text_has_ten_decimals(spark, prepared):
 
 
 def test_grid_points_are_different_models_and_best_is_highest(spark, prepared):
-    _, _, _, config, encoded, _ = prepared
-    cv_model = tuning.cross_validate(encoded, "lr", config)
-    table = tuning.cv_table(spark, "lr", cv_model).collect()
+    folder, _, _, config, encoded, _ = prepared
+    points = tuning.model_points(jobs.param_grid(spark, folder), "lr")
+    cv_model = tuning.cross_validate(encoded, points, config)
+    table = tuning.cv_table(spark, points, cv_model).collect()
     assert len(table) == 9 and len({round(r["mean_auc"], 12) for r in table}) > 1
-    point, mean = tuning.best_point("lr", cv_model)
+    point, mean = tuning.best_point(points, cv_model)
     assert mean == max(r["mean_auc"] for r in table)
     assert [r["point"] for r in table if r["mean_auc"] == mean][0] == point["point"]
 
@@ -105,8 +106,33 @@ def test_blend_of_fitted_models_equals_stored_score_blend(spark, prepared):
 
 
 def test_depth_matters_in_the_forest_grid(spark, prepared):
-    *_, config, encoded, _ = prepared
-    means = tuning.cv_table(spark, "rf", tuning.cross_validate(encoded, "rf", config)).collect()
+    folder, _, _, config, encoded, _ = prepared
+    points = tuning.model_points(jobs.param_grid(spark, folder), "rf")
+    means = tuning.cv_table(spark, points, tuning.cross_validate(encoded, points, config)).collect()
     assert len(means) == 9
     for trees in (10, 20, 30):
         assert len({r["mean_auc"] for r in means if r["num_trees"] == trees}) > 1
+
+
+def test_saved_models_score_without_labels(spark, prepared, tmp_path):
+    app, prev, inst = load_tables(spark, prepared[0], "application", "prev_application", "installment")
+    scorer, aucs = scoring.fit_scorer(app, prev, inst)
+    assert {r["model"] for r in aucs.collect()} == {"rf", "lr", "gbt"}
+    scorer.save(spark, str(tmp_path / "models"))
+    loaded = scoring.Scorer.load(spark, str(tmp_path / "models"))
+    assert loaded.selection == scorer.selection and "EXT_SOURCE_2" in loaded.selection.kept
+    some = app.where("SK_ID_CURR % 7 = 0")
+    plain = {r[0]: tuple(r) for r in loaded.scores(app, prev, inst).collect()}
+    # Other labels, unseen text and fewer applications beside them change nothing for the rest.
+    changed = some.withColumn("TARGET", F.lit(None).cast("int")).withColumn(
+        "CODE_GENDER", F.when(F.col("SK_ID_CURR") % 2 == 0, "new").otherwise(F.col("CODE_GENDER")))
+    again = [tuple(r) for r in loaded.scores(changed, prev, inst).collect()]
+    assert len(again) == some.select("SK_ID_CURR").distinct().count() and all(0 <= p <= 1 for r in again for p in r[1:])
+    assert all(r == plain[r[0]] for r in again if r[0] % 2) and all(r[4] == pytest.approx(sum(r[1:4]) / 3) for r in again)
+
+
+def test_every_application_of_the_store_gets_a_score(spark, prepared):
+    scored = jobs.score_store_applications(spark, prepared[0])
+    assert scored.columns == ["SK_ID_CURR", "p_rf", "p_lr", "p_gbt", "blend"]
+    apps = jobs.collection_application(spark, prepared[0])
+    assert scored.count() == apps.count() == scored.join(apps, "SK_ID_CURR").count()

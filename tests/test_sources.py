@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from loanscore.sources.files import csv_scan, json_infer, ndjson_scan
+from loanscore.sources.files import csv_scan, json_infer, ndjson_scan, write_csv
 from loanscore.sources.tables import table_schema
 
 
@@ -19,6 +19,15 @@ def test_csv_round_trip_with_declared_schema(spark, tmp_path):
     assert dict(inferred.dtypes)["AMT_CREDIT"] == "double"
 
 
+def test_csv_keeps_every_value_apart(spark, tmp_path):
+    """The values are made up to hold what CSV files often lose."""
+    texts = [None, "", " ", "  a ", 'say "hi"', '"', '""', "\\", "\\\"", "a,b", "one\ntwo", "one\r\ntwo\r", "#x", "naïve 漢字", "null", "\t", "'", "a\\"]
+    rows = [(k, t, 0.1 * k if k % 3 else None, t) for k, t in enumerate(texts)] + [(None, None, 1e-300, "x"), (2**53 + 1, "y", -0.0, None)]
+    df = spark.createDataFrame(rows, "a bigint, b string, c double, d string").repartition(3)
+    write_csv(df, str(tmp_path / "odd.csv"))
+    assert sorted(csv_scan(spark, str(tmp_path / "odd.csv"), df.schema).collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
 def test_ndjson_lines_and_union_schema(spark, tmp_path):
     # Two record kinds made up for the test; inference unions their fields.
     lines = [
