@@ -1,7 +1,10 @@
-"""Command-line entry points: the daily training run and the feed ingest.
+"""Command-line entry points: training, the feed ingest, merging tables into its store, and scoring.
 
-    python -m loanscore train  --tables DIR [--output DIR] [--threshold 0.4] [--split-seed 1234] ...
-    python -m loanscore ingest --source DIR --store DIR --checkpoint DIR [--files-per-trigger N] [--continuous]
+    python -m loanscore train  --tables DIR [--format csv] [--output DIR] [--threshold 0.4] [--split-seed 1234] ...
+    python -m loanscore ingest --source DIR --store DIR --checkpoint DIR [--format text] [--files-per-trigger N] [--continuous]
+    python -m loanscore import --tables DIR --store DIR [--format csv]
+    python -m loanscore fit    --tables DIR --models DIR [--format csv]
+    python -m loanscore score  --store DIR --models DIR --output DIR
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ import logging
 
 from loanscore.session import build_session
 
+LOAN_TABLES = ("application", "prev_application", "installment")
+
 
 def _train(args) -> None:
     from loanscore.plans.training import TrainingConfig, training_job
@@ -27,7 +32,7 @@ def _train(args) -> None:
         lr={"maxIter": args.lr_iter, "regParam": args.lr_reg},
         gbt={"maxIter": args.gbt_iter, "maxDepth": args.gbt_depth},
     )
-    app, prev, inst, weights = load_tables(spark, args.tables, "application", "prev_application", "installment", "blend_weights")
+    app, prev, inst, weights = load_tables(spark, args.tables, *LOAN_TABLES, "blend_weights", file_format=args.format)
     metrics = training_job(app, prev, inst, weights, config, selection_path=args.selection)
     if args.output:
         metrics.write.mode("overwrite").parquet(args.output)
@@ -48,6 +53,33 @@ def _ingest(args) -> None:
         query.awaitTermination()
 
 
+def _import(args) -> None:
+    from loanscore.sources.store import KeyedStore
+    from loanscore.sources.tables import load_tables
+
+    spark = build_session("loanscore-import", master=args.master)
+    tables = load_tables(spark, args.tables, *LOAN_TABLES, file_format=args.format)
+    KeyedStore(spark, args.store).import_tables(dict(zip(LOAN_TABLES, tables)))
+
+
+def _fit(args) -> None:
+    from loanscore.plans.scoring import fit_scorer
+    from loanscore.sources.tables import load_tables
+
+    spark = build_session("loanscore-fit", master=args.master)
+    scorer, aucs = fit_scorer(*load_tables(spark, args.tables, *LOAN_TABLES, file_format=args.format))
+    scorer.save(spark, args.models)
+    aucs.show(truncate=False)
+
+
+def _score(args) -> None:
+    from loanscore.plans.scoring import score_store
+    from loanscore.sources.store import KeyedStore
+
+    spark = build_session("loanscore-score", master=args.master)
+    score_store(KeyedStore(spark, args.store), args.models, args.output)
+
+
 def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     parser = argparse.ArgumentParser(prog="loanscore")
@@ -56,6 +88,7 @@ def main(argv: list[str] | None = None) -> None:
 
     t = sub.add_parser("train", help="daily training run: 3 model AUCs and 4 blend AUCs")
     t.add_argument("--tables", required=True)
+    t.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     t.add_argument("--output")
     t.add_argument("--selection", help="where to save the kept application columns for scoring")
     t.add_argument("--threshold", type=float, default=0.4)
@@ -82,6 +115,24 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--format", choices=["parquet", "text"], default="parquet", help="numbered lines in Parquet, or NDJSON text")
     i.set_defaults(run=_ingest)
 
+    m = sub.add_parser("import", help="merge full extracts of the loan tables into the store")
+    m.add_argument("--tables", required=True)
+    m.add_argument("--store", required=True)
+    m.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    m.set_defaults(run=_import)
+
+    f = sub.add_parser("fit", help="fit and save the models that score applications of the store")
+    f.add_argument("--tables", required=True)
+    f.add_argument("--models", required=True)
+    f.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    f.set_defaults(run=_fit)
+
+    c = sub.add_parser("score", help="score every application in the store with saved models")
+    c.add_argument("--store", required=True)
+    c.add_argument("--models", required=True)
+    c.add_argument("--output", required=True)
+    c.set_defaults(run=_score)
+
     args = parser.parse_args(argv)
     args.run(args)
 
