@@ -17,7 +17,6 @@ from loanscore.llm.shared import id_and_text, load, map_batches, record, tokeniz
 PIECE = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 END_ID = 0
-SLICE_BYTES = 1 << 20  # of text encoded at a time, which takes some twenty times as much memory
 
 
 @dataclass(frozen=True)
@@ -65,11 +64,15 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return bins, offsets
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text, append END_ID, and cut only what is longer than ``max_tokens``; a first piece may be shorter."""
+def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, id_col: str = "doc_id", text_col: str = "text",
+                 slice_bytes: int = 4 << 20) -> DataFrame:
+    """Encode every text, append END_ID, and cut only what is longer than ``max_tokens``; a first piece may be shorter.
+
+    A worker encodes about ``slice_bytes`` of text at a time and takes some fifty times as much memory.
+    """
 
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = library_encoder(tokenizer).encode(rows.column("text"))
+        ids, bounds = library_encoder(tokenizer, 32 * slice_bytes).encode(rows.column("text"))
         ids = memoryview(np.insert(ids, bounds[1:], END_ID).astype("<u4")).cast("B")
         lengths = np.diff(bounds) + 1
         pieces = -(-lengths // max_tokens)
@@ -83,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, id_col: str =
         return record(schema, rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(pieces)), pieces))), piece, start, length, crcs)
 
     schema = pa.schema(PIECE)
-    return map_batches(id_and_text(docs, id_col, text_col), cut, PIECE_SCHEMA, max_bytes=SLICE_BYTES)
+    return map_batches(id_and_text(docs, id_col, text_col), cut, PIECE_SCHEMA, max_bytes=slice_bytes)
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), block_pieces: int = 8192) -> DataFrame:
@@ -124,9 +127,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), block_pieces: int =
     return ordered.mapInArrow(run, PIECE_SCHEMA + ", sequence_id bigint, offset bigint")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity()) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), slice_bytes: int = 4 << 20) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return pack(written(token_pieces(docs, tokenizer, capacity.tokens), "pieces"), capacity)
+    return pack(written(token_pieces(docs, tokenizer, capacity.tokens, slice_bytes=slice_bytes), "pieces"), capacity)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

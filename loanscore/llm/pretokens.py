@@ -114,7 +114,7 @@ class ColumnEncoder:
 
 
 @functools.cache
-def library_encoder(path: str) -> ColumnEncoder:
+def library_encoder(path: str, max_bytes: int = 200 << 20) -> ColumnEncoder:
     """Encoder with the ``tokenizers`` vocabulary file at ``path``, one per Python worker.
 
     Special tokens' strings in a text are ordinary text.
@@ -136,4 +136,4 @@ def library_encoder(path: str) -> ColumnEncoder:
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         return ids, np.diff(np.searchsorted(np.cumsum(length[ids]), ends) + 1, prepend=0)
 
-    return ColumnEncoder(encode_words, max_bytes=32 << 20)  # encoding again is cheap
+    return ColumnEncoder(encode_words, max_bytes)
