@@ -94,6 +94,12 @@ class KeyedStore:
         """Write the refused lines of one feed batch; the same batch id replaces them."""
         rows.write.mode("overwrite").parquet(posixpath.join(self._rejected, f"batch={batch_id}"))
 
+    def batch_counts(self, batch_id: int) -> dict[str, int]:
+        """Rows that one feed batch wrote per collection, and to ``rejected``; only file footers are read."""
+        records = self._read(posixpath.join(self._records, f"batch={batch_id}"), "collection string").groupBy("collection").count()
+        rejected = self._read(posixpath.join(self._rejected, f"batch={batch_id}"), REJECTED_DDL).count()
+        return {row["collection"]: row["count"] for row in records.collect()} | {"rejected": rejected}
+
     def write_metrics(self, rows: DataFrame, batch_id: int) -> None:
         rows.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self.root, "_metrics", f"batch-{batch_id:012d}"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscore.operators.sampling import N_SLICES, SLICE_SEED, key_bucket
@@ -56,7 +56,8 @@ def batch_records(parsed: DataFrame) -> DataFrame:
 class BatchIngest:
     """``foreachBatch`` handler writing one micro-batch into a ``KeyedStore``.
 
-    Lines are counted while the records are written. A redelivered line counts each time it is received.
+    Lines are counted by what the written files say they hold, so that no line is read again.
+    A redelivered line counts each time it is received.
     """
 
     def __init__(self, store: KeyedStore):
@@ -65,14 +66,11 @@ class BatchIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.time()
         parsed = envelope.parse_envelopes(positioned(batch))
-        received, kinds = Observation(), envelope.RECORD_TYPES
-        of_kind = [F.count_if(F.col("status").eqNullSafe("ok") & F.col("record_type").eqNullSafe(k)).alias(k) for k in kinds]
-        self.store.write_records(batch_records(parsed.observe(received, F.count(F.lit(1)).alias("lines"), *of_kind)), batch_id)
+        self.store.write_records(batch_records(parsed), batch_id)
         self.store.write_rejected(parsed.where("status <> 'ok'").select(*POSITION, "sent_at", "line", F.col("status").alias("reason")), batch_id)
-        counts, seconds = received.get, time.time() - started
+        counts, seconds = self.store.batch_counts(batch_id), time.time() - started
         log.info("batch %d: %s in %.2fs", batch_id, counts, seconds)
-        records = [counts[k] for k in kinds]
-        metrics = [(batch_id, counts["lines"], *records, counts["lines"] - sum(records), seconds)]
+        metrics = [(batch_id, sum(counts.values()), *(counts.get(k, 0) for k in (*envelope.RECORD_TYPES, "rejected")), seconds)]
         self.store.write_metrics(self.store.spark.createDataFrame(metrics, METRICS_DDL), batch_id)
 
 
