@@ -16,6 +16,7 @@ from loanscore.llm.shared import id_and_text, load, map_batches, record
 
 TRAINING_ROWS = 8000
 DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BLOCKS = 1 << 16  # blocks that a dictionary is made from, spread evenly over the sampled texts
 BLOCK = 1024  # bytes compressed at a time, so that the dictionary counts throughout a long text
 
 
@@ -61,7 +62,7 @@ def fit(sample: pd.DataFrame) -> CompressionModel:
         blocks = [b[at : at + BLOCK] for b in (t.encode("utf-8", "replace") for t in texts) for at in range(0, len(b), BLOCK)]
         if sum(map(len, blocks)) < 20 * DICTIONARY_BYTES:  # too little to choose from: the text itself serves
             return b"".join(blocks)[-DICTIONARY_BYTES:] or b"\n" * 8
-        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks[: 64 << 10]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks[:: -(-len(blocks) // DICTIONARY_BLOCKS)]).as_bytes()
 
     first, second = sample.iloc[::2], sample.iloc[1::2]
     model = CompressionModel(*(dictionary(first["text"][first["label"] == y]) for y in (1, 0)), np.zeros(2))

@@ -54,6 +54,24 @@ def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch, size, blocks
     assert [g.component_id for g in got] == [0] * size + list(range(size, len(rows)))
 
 
+def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
+    """Few centres, so that offsets divide the clusters further; rarer and longer vectors link, too."""
+    monkeypatch.setattr(vectors, "MAX_CENTRES", 4)
+    monkeypatch.setattr(vectors, "SHARD_VECTORS", 50)
+    monkeypatch.setattr(vectors, "WIDTH", 24)
+    r, rows = np.random.default_rng(3), []
+    for size, count in ((16, 600), (24, 60), (40, 60)):
+        firsts = r.normal(size=(count, size))
+        rows += [v for first in firsts for v in (first, first + 0.1 * r.normal(size=size))]
+    df = spark.createDataFrame([(k, v.tolist(), None) for k, v in enumerate(rows)], SCHEMA).repartition(3)
+    got = vectors.near_duplicate_vectors(df)
+    assert vectors.recall(df, got, share=1) >= 0.9
+    linked = {r.vec_id: r.component_id for r in got.collect() if r.n_links}
+    for low, high in ((0, 1200), (1200, 1320), (1320, 1440)):
+        some = [k for k in range(low, high) if k in linked]
+        assert len(some) >= 0.9 * (high - low) and all(low <= linked[k] < high for k in some)
+
+
 def test_recall_is_measured_against_all_vectors(spark):
     df, rows = table(spark)
     df = df.where(f"vec_id < {len(rows)}")
