@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscore.operators import drift, evaluation, hashing, history, profile, reports, sampling
+from loanscore.operators import calibration, drift, evaluation, hashing, history, profile, reports, sampling
 from loanscore.plans import explain, scoring, training, tuning
 from loanscore.session import fresh_dir
 from loanscore.sources import store as keyed_store
@@ -106,6 +106,11 @@ def repayment_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     return history.repayment_behaviour(load_table(spark, folder, "installment"))
 
 
+def loan_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of earlier loans still paid on time up to each instalment, by year of decision."""
+    return history.loan_survival(*load_tables(spark, folder, "prev_application", "installment"))
+
+
 def installment_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Instalment keys found on more than one row."""
     return history.installment_key_duplicates(load_table(spark, folder, "installment"))
@@ -182,6 +187,11 @@ def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.binned_auc(scores, "probability", "label", "model", 1000)
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The default rate that each probability of each model stands for."""
+    return calibration.score_calibration(load_table(spark, folder, "model_scores"))
+
+
 def weighted_blend(spark: SparkSession, folder: str) -> DataFrame:
     """Blend of the stored probabilities per applicant and weight set."""
     scores, weights = load_tables(spark, folder, "model_scores", "blend_weights")

@@ -9,7 +9,7 @@ not one hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscore.functions.columns import loan_duration
@@ -203,6 +203,31 @@ def repayment_behaviour(inst: DataFrame) -> DataFrame:
     )
 
 
+def loan_survival(prev: DataFrame, inst: DataFrame) -> DataFrame:
+    """By age of the loan in years: the share of earlier loans paid on time up to each instalment number.
+
+    A loan is at risk until its first missed instalment or its last one; ``on_time`` is the
+    product of the shares that missed none (Kaplan-Meier). Rows with the same instalment key
+    are parts of one instalment, missed if its last payment came late or never. Each loan is
+    reduced to where it ends before loans are counted, so the windows see a row per
+    year and instalment number only.
+    """
+    loan, number = "SK_ID_PREV", F.col("NUM_INSTALMENT_NUMBER")
+    decided = prev.groupBy(loan).agg(F.floor(-F.max("DAYS_DECISION") / 365).cast("int").alias("years_ago"))
+    instalments = inst.groupBy(*INSTALLMENT_KEY).agg(
+        F.coalesce(F.max("DAYS_ENTRY_PAYMENT") > F.max("DAYS_INSTALMENT"), F.lit(True)).alias("missed"))
+    numbered = instalments.select(loan, number.cast("int").alias("n"), "missed").join(decided, loan)
+    loans = numbered.groupBy(loan, "years_ago").agg(F.min(F.when(F.col("missed"), F.col("n"))).alias("miss"), F.max("n").alias("last"))
+    ends = loans.select("years_ago", F.coalesce("miss", "last").alias("n"), F.lit(1).alias("ended"), F.col("miss").isNotNull().cast("int").alias("missed"))
+    per_number = ends.union(numbered.select("years_ago", "n", F.lit(0), F.lit(0)).distinct()).groupBy("years_ago", "n").agg(
+        F.sum("ended").alias("ended"), F.sum("missed").alias("n_missed"))
+    year = Window.partitionBy("years_ago")
+    at_risk = per_number.withColumn("n_at_risk", F.sum("ended").over(year.orderBy(F.desc("n")))).where("n_at_risk > 0")
+    return at_risk.select(
+        "years_ago", F.col("n").alias("instalment_number"), "n_at_risk", "n_missed",
+        F.product(1 - F.col("n_missed") / F.col("n_at_risk")).over(year.orderBy("n")).alias("on_time"))
+
+
 def installment_key_duplicates(inst: DataFrame) -> DataFrame:
     """Instalment keys on two or more rows, with distinct-row counts and total payment.
 
@@ -329,3 +354,21 @@ SELECT SK_ID_CURR, count(*) AS n_instalments, count(*) FILTER (WHERE paid_day IS
        sum(due) AS total_due, coalesce(sum(paid), 0) AS total_paid
 FROM i GROUP BY SK_ID_CURR
 """
+
+LOAN_SURVIVAL_SQL = """
+WITH i AS (
+  SELECT SK_ID_PREV, NUM_INSTALMENT_NUMBER AS n,
+         coalesce(max(DAYS_ENTRY_PAYMENT) > max(DAYS_INSTALMENT), true) AS missed
+  FROM installment GROUP BY SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER
+),
+p AS (SELECT SK_ID_PREV, floor(-max(DAYS_DECISION) / 365) AS years_ago FROM prev_application GROUP BY SK_ID_PREV),
+loans AS (SELECT SK_ID_PREV, years_ago, max(n) AS last, min(n) FILTER (WHERE missed) AS miss FROM i JOIN p USING (SK_ID_PREV) GROUP BY ALL),
+numbers AS (SELECT DISTINCT years_ago, n FROM i JOIN p USING (SK_ID_PREV)),
+r AS (
+  SELECT years_ago, n, count(*) AS n_at_risk, count(*) FILTER (WHERE miss = n) AS n_missed
+  FROM numbers JOIN loans USING (years_ago) WHERE last >= n AND (miss IS NULL OR miss >= n) GROUP BY ALL
+)
+SELECT CAST(years_ago AS INT) AS years_ago, CAST(n AS INT) AS instalment_number, n_at_risk, n_missed,
+       product(1 - n_missed / n_at_risk) OVER (PARTITION BY years_ago ORDER BY n) AS on_time
+FROM r
+"""
