@@ -1,8 +1,8 @@
 """Near duplicates by an exact Jaccard join over word n-grams, held in prefix trees.
 
-All n-gram sets are kept in one global order, rare n-grams first. Two similar sets
-must share an n-gram near the front; documents that do so are brought together, and
-a prefix tree of their sets is walked for each of them. Sets that begin alike share
+Each n-gram set is cut into parts by the hashes of its n-grams, into more parts than
+two similar sets can differ in, so that they agree in a whole part. Documents that do
+so are brought together, and a prefix tree of their sets is walked for each of them. Sets that begin alike share
 the count of what they have in common with it, and a subtree is left as soon as its
 remaining length can't lead to a link.
 """
@@ -24,8 +24,9 @@ from loanscore.llm.shared import components, first_of_each, id_and_text, load, m
 
 COUNTER_BITS = 20  # size of the table of n-gram frequencies: fixed, so that it can go to every worker
 GROUP_SHINGLES = 2_000_000  # about as many n-grams as one task compares at a time
-PAIRED = 64  # documents with an n-gram in front that are paired; more are taken as one group
-COMBINED = 16  # documents of one Arrow slice with an n-gram in front that reach the shuffle one by one
+PAIRED = 64  # documents with a key that are paired; more are taken as one group
+COMBINED = 16  # documents of one Arrow slice with a key that reach the shuffle one by one
+TELLING = 3  # n-grams of a part that connect the documents which have it without a further test
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -40,6 +41,10 @@ class Similarity:
         """The least number of common n-grams with which sets of n and m link."""
         return -(-self.percent * (n + m) // (100 + self.percent))
 
+    def apart(self, n: int, m: int) -> int:
+        """At most how many n-grams are in only one of two sets of n and m that link."""
+        return (n + m) * (100 - self.percent) // (100 + self.percent)
+
     def prefix(self, n: int) -> int:
         """How many n-grams at the front of a set of n must hold one of any set it links to."""
         return n - -(-self.percent * n // 100) + 1
@@ -81,18 +86,50 @@ def frequencies(texts: DataFrame, words: int) -> np.ndarray:
     return np.zeros(1 << COUNTER_BITS, np.uint32) if total is None else total
 
 
+def keys(found: np.ndarray, often: np.ndarray, common: float, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two sets that link have at least one in common, and which of them are telling.
+
+    ``often`` says how frequent each n-gram of ``found`` is; those above ``common`` are left out.
+    A part of the rest, dealt by hash, differs between two sets only if an n-gram in it is in
+    one set alone. So of as many filled parts as sets that link can have such n-grams, and
+    one more, one part is the same in both. The number of parts follows the size up to
+    the next power of two; a set that may link to one beyond that has keys for both sizes.
+    Sets without enough filled parts also have their rarest n-grams as keys.
+    """
+    n, rare, few = len(found), found[often <= common], False
+    largest, sums, telling = 100 * n // like.percent, [], []
+    for top in {(1 << n.bit_length()) - 1, (1 << largest.bit_length()) - 1} if n else ():
+        parts = like.apart(top, top) * 9 // 8 + 4
+        part = rare % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        begin = np.flatnonzero(np.diff(part[order], prepend=np.uint64(parts)))
+        needed = like.apart(n, min(largest, top)) + 1
+        few |= len(begin) < needed
+        if len(begin):
+            sums.append((np.add.reduceat(rare[order], begin)[:needed] ^ np.uint64(top)) * ODD[0])
+            telling.append(np.diff(begin, append=len(rare))[:needed] >= TELLING)
+    if few:
+        sums.append(found[np.lexsort((found, often))[: like.prefix(n)]])
+        telling.append(np.zeros(len(sums[-1]), bool))
+    return (np.concatenate(sums), np.concatenate(telling)) if sums else (np.zeros(0, np.uint64), np.zeros(0, bool))
+
+
 def described(texts: DataFrame, like: Similarity) -> DataFrame:
     """Per document: n_shingles, a digest and a sketch of its set, and how it meets others.
 
-    ``tokens`` are the n-grams at the front of its set. One that over COMBINED documents
-    of an Arrow slice have there is left to the first of them, which has it in ``shared``
-    instead and which the others list in ``met``, so that it reaches the shuffle once for
-    each slice. ``sketch`` has the number of n-grams in each of 256 ranges of their hashes.
+    ``tokens`` are its keys, and ``shared`` those that connect documents without a further
+    test: telling ones, and any that over COMBINED documents of an Arrow slice have. That is
+    left to the first of them, which the others list in ``met``, so that it reaches the shuffle
+    once for each slice. ``sketch`` has the number of n-grams in each of 256 ranges of their hashes.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(frequencies(texts, like.words))
+    table = frequencies(texts, like.words)
+    # Counters are shared by many rare n-grams; what is well above that level is common.
+    level = float(np.median(table))
+    common = level + 6 * level**0.5 + 16
+    counts = texts.sparkSession.sparkContext.broadcast(table)
 
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids, sizes, digests, sketches, fronts = rows.column("doc_id").to_pylist(), [], [], [], []
+        ids, sizes, digests, sketches, fronts, sure = rows.column("doc_id").to_pylist(), [], [], [], [], []
         for doc_id, text in zip(ids, rows.column("text").to_pylist()):
             found = shingles(text, like.words)
             sizes.append(len(found))
@@ -100,13 +137,15 @@ def described(texts: DataFrame, like: Similarity) -> DataFrame:
             digests.append(hashlib.blake2b(found.tobytes() or f"none {doc_id}".encode(), digest_size=16).digest())
             sketches.append(np.minimum(np.bincount(found >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes())
             often = counts.value[found >> np.uint64(64 - COUNTER_BITS)]
-            fronts.append(found[np.lexsort((found, often))[: like.prefix(len(found)) if len(found) else 0]])
-        front = np.concatenate(fronts).view(np.int64)
+            own, telling = keys(found, often, common, like)
+            fronts.append(own)
+            sure.append(telling)
+        front, sure = np.concatenate(fronts).view(np.int64), np.concatenate(sure)
         owner = np.repeat(np.arange(len(ids)), [len(f) for f in fronts])
         _, first, inverse, times = np.unique(front, return_index=True, return_inverse=True, return_counts=True)
         few, new = times[inverse] <= COMBINED, first[inverse] == np.arange(len(front))
         ends = np.cumsum([0, *map(len, fronts)])
-        tokens, shared = ([front[a:b][chosen[a:b]] for a, b in zip(ends, ends[1:])] for chosen in (few, new & ~few))
+        tokens, shared = ([front[a:b][chosen[a:b]] for a, b in zip(ends, ends[1:])] for chosen in (few & ~sure, few & sure | new & ~few))
         met: list[set[int]] = [set() for _ in ids]
         left = ~few & ~new
         for a, b in np.unique(np.stack([owner[left], owner[first[inverse[left]]]]), axis=1).T.tolist():
@@ -186,9 +225,9 @@ def links(sets: list[np.ndarray], like: Similarity) -> list[tuple[int, int]]:
 def candidates(seen: DataFrame, like: Similarity) -> DataFrame:
     """Pairs (a, b) that connect all documents that may link; of documents with equal sets the first stands for all.
 
-    Few documents with an n-gram in front are paired, and a pair stays only if its sizes
-    and sketches allow a link. More than PAIRED count as connected without that test, and
-    so do all with an n-gram that one of them has in ``shared``, as it stands for others.
+    Few documents with a key are paired, and a pair stays only if its sizes and sketches
+    allow a link. More than PAIRED count as connected without that test, and so do all with
+    a key that one of them has in ``shared``.
     """
     token, least = Window.partitionBy("token"), like.percent / 100
     own = F.transform("tokens", lambda t: F.struct(t.alias("token"), F.lit(False).alias("shared")))

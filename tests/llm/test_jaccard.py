@@ -77,3 +77,14 @@ def test_odd_tables(no_docs, clashing_docs):
     assert jaccard.near_duplicates(no_docs).count() == 0
     assert jaccard.near_duplicates(clashing_docs).count() == clashing_docs.count()
     assert jaccard.without_near_duplicates(clashing_docs).columns == clashing_docs.columns
+
+
+def test_keys_meet_only_near_copies_however_many_texts_there_are():
+    """Texts that share single n-grams have no key in common that connects them, even if no n-gram counts as rare."""
+    like, r = jaccard.Similarity(3, 90), random.Random(4)
+    texts = [" ".join(f"w{r.randrange(30)}" for _ in range(400)) for _ in range(60)]
+    sets = [jaccard.shingles(t, 3) for t in [*texts, f"{texts[0]} end"]]
+    found = [jaccard.keys(s, np.full(len(s), 1000), 1200.0, like) for s in sets]
+    telling = [set(k[sure].tolist()) for k, sure in found]
+    assert telling[0] & telling[-1]
+    assert not any(a & b for i, a in enumerate(telling[:-1]) for b in telling[:i])
