@@ -7,6 +7,7 @@ own tokens, so a collision shows as several names in one bucket.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,11 @@ from loanscore.functions.columns import format_fixed
 from loanscore.operators.hashing import bucket_names
 
 
-def _vector_rows(spark: SparkSession, values, ddl: str = "bucket int, weight double") -> DataFrame:
-    """A model vector (bounded by the bucket count) as (bucket, weight) rows."""
-    arr = values.toArray()
+def _vector_rows(spark: SparkSession, pipeline, values, ddl: str = "bucket int, weight double") -> DataFrame:
+    """A vector of the model in ``pipeline`` as (bucket, weight) rows, one for every bucket; those that it doesn't use weigh 0."""
+    size, used, _ = pipeline.stages
+    arr = np.zeros(size.getSize())
+    arr[used.getIndices()] = values.toArray()
     return spark.createDataFrame([(int(i), float(v)) for i, v in enumerate(arr)], ddl)
 
 
@@ -25,12 +28,12 @@ def tree_importances(spark: SparkSession, fitted: dict, tokens: DataFrame, num_b
     names = bucket_names(tokens, num_buckets)
     out = None
     for model in ("rf", "gbt"):
-        m = fitted[model]
+        m = fitted[model].stages[-1]
         if model == "rf":
             num_trees, max_depth = m.getNumTrees, m.getOrDefault("maxDepth")
         else:
             num_trees, max_depth = len(m.trees), m.getOrDefault("maxDepth")
-        rows = _vector_rows(spark, m.featureImportances).join(names, "bucket").select(
+        rows = _vector_rows(spark, fitted[model], m.featureImportances).join(names, "bucket").select(
             F.lit(model).alias("model"), "bucket", "tokens", F.col("weight").alias("importance"),
             F.lit(int(num_trees)).alias("num_trees"), F.lit(int(max_depth)).alias("max_depth"),
         )
@@ -38,10 +41,11 @@ def tree_importances(spark: SparkSession, fitted: dict, tokens: DataFrame, num_b
     return out
 
 
-def logistic_coefficients(spark: SparkSession, lr_model, tokens: DataFrame, num_buckets: int) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, fitted, tokens: DataFrame, num_buckets: int) -> DataFrame:
     """Weight per bucket holding a token, plus the intercept, with 10-decimal text."""
     names = bucket_names(tokens, num_buckets)
-    coef = _vector_rows(spark, lr_model.coefficients).join(names, "bucket").select(
+    lr_model = fitted.stages[-1]
+    coef = _vector_rows(spark, fitted, lr_model.coefficients).join(names, "bucket").select(
         "bucket", "tokens", F.col("weight").alias("coefficient")
     )
     intercept = spark.createDataFrame([(None, "(intercept)", float(lr_model.intercept))], "bucket int, tokens string, coefficient double")

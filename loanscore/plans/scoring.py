@@ -37,7 +37,8 @@ class Scorer:
         Labels play no part. Text that training never saw is allowed.
         """
         features = self.features(app, prev, inst)
-        rows = training.hasher(features, training.TrainingConfig(num_features=next(iter(self.models.values())).numFeatures)).transform(features)
+        size = next(iter(self.models.values())).stages[0].getSize()
+        rows = training.hasher(features, training.TrainingConfig(num_features=size)).transform(features)
         for model in self.models.values():
             rows = model.transform(rows)
         scored = rows.select(training.KEY, *[positive_probability(f"{m}_probability").alias(f"p_{m}") for m in self.models])
@@ -53,10 +54,9 @@ class Scorer:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:
         """What ``save`` wrote."""
-        from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
+        from pyspark.ml import PipelineModel
 
-        kinds = {"rf": RandomForestClassificationModel, "lr": LogisticRegressionModel, "gbt": GBTClassificationModel}
-        models = {name: kinds[name].load(posixpath.join(path, name)) for name in training.MODELS}
+        models = {name: PipelineModel.load(posixpath.join(path, name)) for name in training.MODELS}
         return cls(models, profile.ColumnSelection.load(spark, posixpath.join(path, "columns")))
 
 

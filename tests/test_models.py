@@ -136,3 +136,13 @@ def test_every_application_of_the_store_gets_a_score(spark, prepared):
     assert scored.columns == ["SK_ID_CURR", "p_rf", "p_lr", "p_gbt", "blend"]
     apps = jobs.collection_application(spark, prepared[0])
     assert scored.count() == apps.count() == scored.join(apps, "SK_ID_CURR").count()
+
+
+def test_models_hold_filled_buckets_only_and_score_the_same(prepared):
+    _, _, _, config, encoded, fitted = prepared
+    train, holdout = encoded.where("split = 'train'"), encoded.where("split = 'holdout'")
+    assert max(fitted[m].stages[-1].numFeatures for m in ("lr", "gbt")) < config.num_features / 2
+    for m in training.MODELS:
+        plain = training.estimator(m, config, prefix=f"{m}_").setFeaturesCol("features").fit(train)
+        scores = [{r[0]: r[f"p_{m}"] for r in training.score({m: model}, holdout).collect()} for model in (plain, fitted[m])]
+        assert scores[0] == pytest.approx(scores[1], abs=1e-9)
