@@ -20,3 +20,11 @@ def test_stages_keep_columns_and_clean_documents(spark, vocabulary):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     toxic = labels.where("toxic = 1")
     assert docs.join(toxic, "doc_id").count() < 0.2 * toxic.count()
+
+
+def test_exact_copies_without_words_go_only_in_their_own_stage(spark, odd_docs):
+    """Texts without words are never near copies, so the stage for exact copies decides what follows."""
+    blank = odd_docs.where("text IS NULL OR trim(text) = ''")
+    stages = dict(corpus_pipeline.STAGES)
+    assert stages["near copies"](spark, blank, "").count() == blank.count() > 1
+    assert stages["near copies"](spark, stages["exact copies"](spark, blank, ""), "").count() < blank.count()
