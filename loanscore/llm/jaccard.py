@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscore.llm.shared import components, first_of_each, id_and_text, load, map_batches, slices, written
+from loanscore.llm.shared import among, components, first_of_each, id_and_text, load, map_batches, slices, written
 
 COUNTER_BITS = 20  # size of the table of n-gram frequencies: fixed, so that it can go to every worker
 GROUP_SHINGLES = 2_000_000  # about as many n-grams as one task compares at a time
@@ -267,13 +267,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
     seen = written(described(texts, like), "shingled")
     same = seen.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
     places = placed(components(candidates(seen.join(same, "digest"), like)).join(same.where("n > 0"), F.col("node") == F.col("first_id")))
+    places = written(places, "places")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["doc_id"].tolist()
         found = links([shingles(t, like.words) for t in group["text"]], like)
         return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
 
-    together = texts.join(places, texts.doc_id == places.node).select("doc_id", "text", F.explode("tasks").alias("task"))
+    # Most texts have no other to be compared with and don't take part in the join.
+    together = texts.where(among(places.select("node"))("doc_id"))
+    together = together.join(places, F.col("doc_id") == F.col("node")).select("doc_id", "text", F.explode("tasks").alias("task"))
     linked = components(together.groupBy("task").applyInPandas(compare, "a bigint, b bigint"))
     groups = same.join(linked, F.col("first_id") == F.col("node"), "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     return seen.select("doc_id", "n_shingles", "digest").join(groups, "digest").select("doc_id", "n_shingles", "component_id")

@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanscore.session import fresh_dir
 from loanscore.sources.tables import table_path
 
+FILTER_BITS = 1 << 25  # size of the filter of ids: fixed, so that it can go to every worker
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the whole table ``name`` of ``folder``."""
@@ -40,23 +44,59 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def among(ids: DataFrame) -> Callable[[str], Column]:
+    """A condition on an id column: true for every id in the only column of ``ids``, and for few others.
+
+    A join after it moves hardly any rows that have no partner.
+    """
+    size = 1 << 15  # bits that Spark collects in one bitmap
+
+    def place(id_col: str | Column) -> Column:
+        return F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(FILTER_BITS))
+
+    at = ids.select(place(ids.columns[0]).alias("at"))
+    parts = at.groupBy(F.floor(F.col("at") / size).alias("part")).agg(F.bitmap_construct_agg(F.col("at") % size).alias("bits")).collect()
+    table = np.zeros((FILTER_BITS // size, size // 8), np.uint8)
+    for part in parts:
+        table[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.pandas_udf("boolean")
+    def held(at: pd.Series) -> pd.Series:
+        return pd.Series((shared.value[at.to_numpy() >> 3] >> (at.to_numpy() & 7) & 1).astype(bool))
+
+    return lambda id_col: held(place(id_col))
+
+
+def tells_rows_apart(docs: DataFrame, id_col: str) -> bool:
+    """Whether each row has a whole number of its own in ``id_col``."""
+    if docs.schema[id_col].dataType.typeName() not in ("integer", "long"):
+        return False
+    return docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty()
+
+
 def first_of_each(docs: DataFrame, groups: Callable[[DataFrame, str], DataFrame], id_col: str = "doc_id") -> DataFrame:
     """One row of each group of ``docs``: of the smallest id, a null id coming last; all columns unchanged.
 
     ``groups`` gets the documents and the name of a column that numbers their rows, and
-    returns (row, group). Rows are told apart by that number, so ids may repeat.
+    returns (row, group). Ids may repeat; then the rows are numbered, and written with their number.
     """
-    row = "row"
-    while row in docs.columns:
-        row += "_"
-    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    row, numbered = id_col, docs
+    if not tells_rows_apart(docs, id_col):
+        row = "row"
+        while row in docs.columns:
+            row += "_"
+        numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     members = written(groups(numbered, row).toDF("member", "group"), "members")
     ids = numbered.select(F.col(row).alias("member"), F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"))
     repeated = members.groupBy("group").agg(F.count("*").alias("copies")).where("copies > 1")
     shared = members.join(repeated, "group").join(ids, "member")
     first = shared.groupBy("group").agg(F.min(F.struct("last", "id", "member"))["member"].alias("first"))
-    dropped = shared.join(first, "group").where("member <> first").select("member")
-    return numbered.join(dropped, numbered[row] == dropped["member"], "left_anti").drop(row)
+    dropped = written(shared.join(first, "group").where("member <> first").select("member"), "dropped")
+    # Only rows that may be dropped take part in the join.
+    maybe = among(dropped)(row)
+    checked = numbered.where(maybe).join(dropped, F.col(row) == dropped["member"], "left_anti")
+    return numbered.where(~maybe).union(checked).select(docs.columns)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
