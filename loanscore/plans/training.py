@@ -22,6 +22,8 @@ log = logging.getLogger("loanscore.training")
 
 KEY = "SK_ID_CURR"
 MODELS = ("rf", "lr", "gbt")
+# Applicants in one partition at most: tree learners hold some 8 KB for each of them, and a task reads it all.
+PARTITION_ROWS = 150_000
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,7 @@ def encode(features: DataFrame, config: TrainingConfig) -> DataFrame:
     Output: SK_ID_CURR, label (double), features (vector), split, fold. The
     frame is checkpointed to the shared checkpoint folder, so every fit reads
     it without recomputing the joins, and a lost executor re-reads the files.
+    No partition has more than about PARTITION_ROWS applicants.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import StringIndexerModel
@@ -107,7 +110,19 @@ def encode(features: DataFrame, config: TrainingConfig) -> DataFrame:
         sampling.fold_column(KEY, config.split_seed, config.n_folds).alias("fold"),
     )
     checkpoint_root(features.sparkSession)
-    return encoded.checkpoint(eager=True)
+    return spread(encoded.checkpoint(eager=True))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are if no partition is over PARTITION_ROWS, else dealt anew by applicant and checkpointed.
+
+    Encoded rows are small, so that adaptive execution puts very many into one partition.
+    """
+    sizes = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    if (sizes[0] or 0) <= PARTITION_ROWS:
+        return rows
+    # Hashing deals unevenly, the more so the fewer rows a partition has.
+    return rows.repartition(-(-sizes[1] * 5 // (4 * PARTITION_ROWS)), KEY).checkpoint(eager=True)
 
 
 def estimator(model: str, config: TrainingConfig, prefix: str = "", **overrides):

@@ -146,3 +146,12 @@ def test_models_hold_filled_buckets_only_and_score_the_same(prepared):
         plain = training.estimator(m, config, prefix=f"{m}_").setFeaturesCol("features").fit(train)
         scores = [{r[0]: r[f"p_{m}"] for r in training.score({m: model}, holdout).collect()} for model in (plain, fitted[m])]
         assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_no_partition_holds_very_many_applicants(prepared, monkeypatch):
+    """However few partitions the features come in, a task of a fit reads a bounded number of applicants."""
+    _, features, _, config, encoded, _ = prepared
+    monkeypatch.setattr(training, "PARTITION_ROWS", 100)
+    dealt = training.encode(features.coalesce(1), config)
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 130
+    assert sorted(r[0] for r in dealt.select("SK_ID_CURR").collect()) == sorted(r[0] for r in encoded.select("SK_ID_CURR").collect())
