@@ -93,7 +93,7 @@ class ColumnEncoder:
         starts = word_starts(data, offsets[:-1])
         bounds = pa.py_buffer(np.r_[starts, len(data)].astype(np.int32))
         words = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
-        known = self._look_up(words.dictionary.to_pylist())
+        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         found = words.indices.to_numpy()
         counts = self.counts[known][found]
         ends = np.cumsum(counts, dtype=np.int32)
@@ -119,10 +119,12 @@ def library_encoder(path: str, max_bytes: int = 200 << 20) -> ColumnEncoder:
 
     Special tokens' strings in a text are ordinary text.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    # Its pieces are already split.
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     # Vocabulary strings have one character for each byte of their token.
     length = np.zeros(tokenizer.get_vocab_size(), np.int64)

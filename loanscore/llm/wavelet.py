@@ -38,7 +38,7 @@ class WaveletMatrix:
         for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             ones = (ids >> bit & 1).astype(bool)
             planes.append(np.packbits(ones).tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
         return cls(planes, len(ids))
 
     def _bits(self, plane: np.ndarray) -> np.ndarray:
@@ -50,8 +50,8 @@ class WaveletMatrix:
         for bit, plane in enumerate(reversed(self.planes)):
             ones = self._bits(plane)
             zeros, before = self.length - int(np.count_nonzero(ones)), np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << bit)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | np.uint32(1 << bit)
             ids = before
         return ids
 
