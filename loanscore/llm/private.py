@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscore.llm.boosting import BoostedTrees
-from loanscore.llm.shared import id_and_text, load, map_batches, record
+from loanscore.llm.boosting import BoostedTrees, Total
+from loanscore.llm.shared import id_and_text, load, map_batches, record, written
 
 # Patterns begin where no longer match can begin, or at an at-sign from which a search goes
 # back, so that the time is in proportion to the text. E-mail addresses begin before their "@".
@@ -48,8 +48,10 @@ HOST = re.compile(r"(?:[A-Za-z0-9-]+(?:\.| ?[(\[]dot[)\]] ?))+[A-Za-z]{2,}\W*$")
 DATE = re.compile(r"(?:[12][0-9]{3}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2[12][0-9]{3}|[12][0-9]{3} ?[-/] ?[12][0-9]{3})(?![0-9-])")
 OTHER_NAME = re.compile(r"(?i)(?:\b(?:isbn|issn|doi|version|price|total)|[$€£])\W*$")
 KNOWN_KEYS = ("AKIA", "ASIA", "ghp_", "gho_", "xoxb-", "xoxp-", "sk-", "sk_live_", "AIza")
-TRAINING_ROWS = 6000
 PRECISION = 0.95
+STEPS = 10_000
+TASK_ROWS = 100_000  # candidates that a task reads in training
+NUMBERS = 19  # that describe a candidate
 NAMED = 16  # place of the match of CONTACT_NAME among the numbers that describe a candidate
 
 
@@ -175,40 +177,81 @@ class Detector:
         return strict, sorted(strict + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def fit(texts: list[str]) -> Detector:
-    """Fit the trees on the clear candidates of two thirds of ``texts`` and set the limits on the rest.
+def clear_candidates(text: str) -> Iterator[tuple[list[float], bool]]:
+    """The candidates that are surely private or surely not, as numbers.
 
     What is named as a phone or account is also learnt without its name, so that its format counts.
+    """
+    strict = covered(text, strict_spans(text))
+    for c in candidates(text):
+        if (private := surely_private(text, c, strict)) is not None:
+            row = described(text, c)
+            yield row, private
+            if private and row[NAMED]:
+                yield row[:NAMED] + [0.0] + row[NAMED + 1 :], private
+
 
-    A limit is the lowest probability from which at least PRECISION of the held-out
-    candidates of a generator are private; without any such, only near certainty counts.
+def limits_of(trees: BoostedTrees, held_out: Total) -> dict[str, float]:
+    """For each generator the lowest probability from which at least PRECISION of the held-out candidates are private.
+
+    Without any such, only near certainty counts. Probabilities are told apart in STEPS steps.
     """
-    rows = []
-    for k, text in enumerate(texts):
-        strict = covered(text, strict_spans(text))
-        for c in candidates(text):
-            if (private := surely_private(text, c, strict)) is not None:
-                row = described(text, c)
-                rows.append((row, private, c[2], k % 3 == 2))
-                if private and row[NAMED]:
-                    rows.append((row[:NAMED] + [0.0] + row[NAMED + 1 :], private, c[2], k % 3 == 2))
-    x, y = np.array([r[0] for r in rows]).reshape(len(rows), -1), np.array([r[1] for r in rows], float)
-    test = np.array([r[3] for r in rows], bool)
-    trees, limits = BoostedTrees().fit(x[~test], y[~test]), {}
-    p = trees.predict(x) if len(rows) else np.zeros(0)
-    for kind in GENERATORS:
-        own = np.flatnonzero(test & np.array([r[2] == kind for r in rows], bool))
-        own = own[np.argsort(-p[own], kind="stable")]
-        right = np.flatnonzero(np.cumsum(y[own]) >= PRECISION * np.arange(1, len(own) + 1))
-        limits[kind] = max(0.5, float(p[own[right[-1]]])) if len(right) else 0.99
-    return Detector(trees, limits)
+
+    def count(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        at = x[:, 0].astype(np.int64) * (STEPS + 1) + (trees.predict(x) * STEPS).astype(np.int64)
+        return np.array([np.bincount(at, v, len(GENERATORS) * (STEPS + 1)) for v in (np.ones(len(y)), y)])
+
+    limits = {}
+    for kind, (every, private) in zip(GENERATORS, held_out(count).reshape(2, len(GENERATORS), -1).swapaxes(0, 1)):
+        above, private_above = (np.cumsum(v[::-1])[::-1] for v in (every, private))
+        right = np.flatnonzero((every > 0) & (private_above >= PRECISION * above))
+        limits[kind] = max(0.5, float(right[0] / STEPS)) if len(right) else 0.99
+    return limits
+
+
+def fit(texts: list[str]) -> Detector:
+    """Fit the trees on the clear candidates of two thirds of ``texts`` and set the limits on the rest."""
+    parts = []
+    for begins in ((0, 1), (2,)):
+        rows = [r for k in begins for text in texts[k::3] for r in clear_candidates(text)]
+        parts.append((np.array([x for x, _ in rows]).reshape(-1, NUMBERS), np.array([y for _, y in rows], float)))
+    trees = BoostedTrees().fit(*parts[0])
+    return Detector(trees, limits_of(trees, lambda measure: measure(*parts[1])))
 
 
 def trained(docs: DataFrame) -> Detector:
-    """A detector fitted on about TRAINING_ROWS documents at most, chosen by a hash of their id."""
-    share = min(1.0, TRAINING_ROWS / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 60)) < int(share * (1 << 60))).where(F.col("text").rlike("[0-9@]"))
-    return fit(chosen.select("doc_id", "text").toPandas().sort_values("doc_id")["text"].tolist())
+    """As ``fit``, on all documents; a hash of the id says which are held out.
+
+    Their candidates stay with the workers, which only return sums over them.
+    """
+
+    def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = [(*r, test) for text, test in zip(*(c.to_pylist() for c in rows.columns)) for r in clear_candidates(text)]
+        return record(schema, *([r[k] for r in found] for k in range(3)))
+
+    def total_of(rows: DataFrame) -> Total:
+        def total(measure):
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                sums = measure(np.zeros((0, NUMBERS)), np.zeros(0))
+                for batch in batches:
+                    x = batch.column("x").flatten().to_numpy().reshape(-1, NUMBERS)
+                    sums = sums + measure(x, batch.column("private").to_numpy(zero_copy_only=False).astype(float))
+                yield pa.RecordBatch.from_arrays([pa.array([sums.shape]), pa.array([sums.astype(float).tobytes()])], names=["shape", "sums"])
+
+            found = rows.mapInArrow(run, "shape array<bigint>, sums binary").collect()
+            return sum(np.frombuffer(r["sums"]).reshape(r["shape"]) for r in found)
+
+        return total
+
+    schema = pa.schema([("x", pa.list_(pa.float64())), ("private", pa.bool_()), ("test", pa.bool_())])
+    # No generator proposes anything in other texts.
+    chosen = docs.where(F.col("text").rlike(r"[0-9@]|at[)\]]")).select("text", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 2).alias("test"))
+    rows = written(map_batches(chosen, describe, "x array<double>, private boolean, test boolean"), "candidates")
+    rows = rows.coalesce(1 + rows.count() // TASK_ROWS)
+    trees, train = BoostedTrees(), rows.where("not test")
+    quantiles = train.select(*(F.percentile_approx(F.col("x")[k], trees.shares().tolist()) for k in range(NUMBERS))).first()
+    trees.grow([np.unique(q or [0.0]) for q in quantiles], total_of(train))
+    return Detector(trees, limits_of(trees, total_of(rows.where("test"))))
 
 
 def text_of(spans: list[tuple[int, int, str]]) -> str:
