@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from loanscore.llm.shared import among, components, first_of_each, id_and_text, load, map_batches, slices, written
 
 COUNTER_BITS = 20  # size of the table of n-gram frequencies: fixed, so that it can go to every worker
-GROUP_SHINGLES = 2_000_000  # about as many n-grams as one task compares at a time
+GROUP_SHINGLES = 2_000_000  # about as many n-grams of one group as a task compares at a time
+SHARED_SHINGLES = 500_000  # and of small groups together, as workers keep much of the memory that they once took
 PAIRED = 64  # documents with a key that are paired; more are taken as one group
 COMBINED = 16  # documents of one Arrow slice with a key that reach the shuffle one by one
 TELLING = 3  # n-grams of a part that connect the documents which have it without a further test
@@ -290,7 +291,7 @@ def placed(members: DataFrame) -> DataFrame:
     """
     members = written(members.select("node", "component", "n"), "met")
     sizes = members.groupBy("component").agg(F.sum("n").alias("total"), F.count("*").alias("count")).where("count > 1")
-    tasks = 1 + (sizes.agg(F.sum("total")).first()[0] or 0) // GROUP_SHINGLES
+    tasks = 1 + (sizes.agg(F.sum("total")).first()[0] or 0) // SHARED_SHINGLES
     blocks = F.ceil(2 * F.col("total") / F.lit(GROUP_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64("component", F.least(k, own), F.greatest(k, own)))

@@ -88,3 +88,10 @@ def test_keys_meet_only_near_copies_however_many_texts_there_are():
     telling = [set(k[sure].tolist()) for k, sure in found]
     assert telling[0] & telling[-1]
     assert not any(a & b for i, a in enumerate(telling[:-1]) for b in telling[:i])
+
+
+def test_small_groups_share_small_tasks(spark):
+    """A worker compares a bounded number of n-grams at a time, as it keeps much of the memory that this takes."""
+    members = spark.range(4000).selectExpr("id AS node", "id DIV 2 AS component", "1000L AS n")
+    tasks = jaccard.placed(members).selectExpr("node", "explode(tasks) AS task").groupBy("task").count()
+    assert tasks.count() > 1 and tasks.agg({"count": "max"}).first()[0] <= 1000
