@@ -114,6 +114,21 @@ def test_depth_matters_in_the_forest_grid(spark, prepared):
         assert len({r["mean_auc"] for r in means if r["num_trees"] == trees}) > 1
 
 
+def test_boosted_trees_of_a_grid_share_fits(prepared, monkeypatch):
+    """Fewer iterations give the first trees of a longer fit, so that only the longest is made, with equal results."""
+    from pyspark.ml.classification import GBTClassifier
+
+    _, _, _, config, encoded, _ = prepared
+    points = [{"model": "gbt", "point": k, "max_depth": 3, "max_iter": n} for k, n in enumerate((2, 4))]
+    alone = [tuning.cross_validate(encoded, [p], config).avgMetrics[0] for p in points]
+    fits, fit = [], GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, rows: fits.append(self.getMaxIter()) or fit(self, rows))
+    together = tuning.cross_validate(encoded, points, config)
+    assert together.avgMetrics == pytest.approx(alone, abs=1e-12)
+    # One fit for each fold, and one of the best point on all rows.
+    assert len(fits) == config.n_folds + 1 and set(fits[:-1]) == {4}
+
+
 def test_saved_models_score_without_labels(spark, prepared, tmp_path):
     app, prev, inst = load_tables(spark, prepared[0], "application", "prev_application", "installment")
     scorer, aucs = scoring.fit_scorer(app, prev, inst)
