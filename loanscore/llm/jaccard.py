@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscore.llm.shared import among, components, first_of_each, id_and_text, load, map_batches, slices, written
+from loanscore.llm.shared import components, first_of_each, id_and_text, load, map_batches, sifted, slices, written
 
 COUNTER_BITS = 20  # size of the table of n-gram frequencies: fixed, so that it can go to every worker
 GROUP_SHINGLES = 2_000_000  # about as many n-grams of one group as a task compares at a time
@@ -276,7 +276,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
         return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
 
     # Most texts have no other to be compared with and don't take part in the join.
-    together = texts.where(among(places.select("node"))("doc_id"))
+    together, _ = sifted(texts, "doc_id", places.select("node"))
     together = together.join(places, F.col("doc_id") == F.col("node")).select("doc_id", "text", F.explode("tasks").alias("task"))
     linked = components(together.groupBy("task").applyInPandas(compare, "a bigint, b bigint"))
     groups = same.join(linked, F.col("first_id") == F.col("node"), "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))

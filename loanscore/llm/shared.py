@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,28 +42,21 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def among(ids: DataFrame) -> Callable[[str], Column]:
-    """A condition on an id column: true for every id in the only column of ``ids``, and for few others.
+def sifted(rows: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose id is in the only column of ``ids``, with few others, and all the rest.
 
-    A join after it moves hardly any rows that have no partner.
+    A join after it moves hardly any rows that have no partner. The filter is a table of at most
+    FILTER_BITS / 64 rows that every worker gets, so ``rows`` stay where they are.
     """
-    size = 1 << 15  # bits that Spark collects in one bitmap
 
-    def place(id_col: str | Column) -> Column:
-        return F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(FILTER_BITS))
+    def place(id_: Column) -> Column:
+        return F.pmod(F.xxhash64(id_.cast("long")), F.lit(FILTER_BITS))
 
-    at = ids.select(place(ids.columns[0]).alias("at"))
-    parts = at.groupBy(F.floor(F.col("at") / size).alias("part")).agg(F.bitmap_construct_agg(F.col("at") % size).alias("bits")).collect()
-    table = np.zeros((FILTER_BITS // size, size // 8), np.uint8)
-    for part in parts:
-        table[part["part"]] = np.frombuffer(part["bits"], np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(table.ravel())
-
-    @F.pandas_udf("boolean")
-    def held(at: pd.Series) -> pd.Series:
-        return pd.Series((shared.value[at.to_numpy() >> 3] >> (at.to_numpy() & 7) & 1).astype(bool))
-
-    return lambda id_col: held(place(id_col))
+    at = ids.select(place(ids[ids.columns[0]]).alias("at"))
+    words = at.groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(at % 64))")).alias("bits"))
+    words, own = F.broadcast(written(words, "filter")), place(rows[id_col])
+    held = (F.floor(own / 64) == words["word"]) & (F.getbit(words["bits"], own % 64) == 1)
+    return rows.join(words, held, "left_semi"), rows.join(words, held, "left_anti")
 
 
 def tells_rows_apart(docs: DataFrame, id_col: str) -> bool:
@@ -94,9 +85,9 @@ def first_of_each(docs: DataFrame, groups: Callable[[DataFrame, str], DataFrame]
     first = shared.groupBy("group").agg(F.min(F.struct("last", "id", "member"))["member"].alias("first"))
     dropped = written(shared.join(first, "group").where("member <> first").select("member"), "dropped")
     # Only rows that may be dropped take part in the join.
-    maybe = among(dropped)(row)
-    checked = numbered.where(maybe).join(dropped, F.col(row) == dropped["member"], "left_anti")
-    return numbered.where(~maybe).union(checked).select(docs.columns)
+    maybe, others = sifted(numbered, row, dropped)
+    checked = maybe.join(dropped, maybe[row] == dropped["member"], "left_anti")
+    return others.union(checked).select(docs.columns)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,

@@ -9,10 +9,25 @@ from loanscore.llm import exact, jaccard, shared
 
 def test_ids_are_found_and_few_others(spark):
     ids = spark.range(0, 50_000, 7).union(spark.createDataFrame([(-5,), (2**62,)], "id bigint"))
-    held = shared.among(ids)("id")
-    assert ids.where(held).count() == ids.count()
-    assert spark.range(10**6, 10**6 + 100_000).where(held).count() < 1000
-    assert spark.range(1000).where(shared.among(ids.limit(0))("id")).count() == 0
+    held, others = shared.sifted(ids, "id", ids)
+    assert held.count() == ids.count() and others.count() == 0
+    held, others = shared.sifted(spark.range(10**6, 10**6 + 100_000), "id", ids)
+    assert held.count() < 1000 and held.count() + others.count() == 100_000
+    assert shared.sifted(spark.range(1000), "id", ids.limit(0))[0].count() == 0
+
+
+def test_exact_copies_are_dropped_without_python(odd_docs, monkeypatch):
+    """Every table written on the way and the result come from DataFrame functions only."""
+    plans, written = [], shared.written
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().toString())
+        return written(df, purpose)
+
+    for module in (shared, exact):
+        monkeypatch.setattr(module, "written", noted)
+    plans.append(exact.without_duplicates(odd_docs)._jdf.queryExecution().toString())
+    assert len(plans) > 5 and not any("Python" in plan or "InArrow" in plan for plan in plans)
 
 
 def test_texts_are_copied_only_if_ids_repeat(spark, odd_docs, monkeypatch):
